@@ -76,3 +76,21 @@ def test_lookup_prefers_id_then_smallest_title_match(spark):
     assert got == {1: ("Dune", "Dune", "Other", "id"), 2: ("B2", "B2", "Dune", "id"),
                    3: ("C++", "B3", "C++", "title"), 4: ("nothing", None, None, None),
                    5: ("Other", "Dune", "Other", "title")}
+
+
+def test_best_items_history_retry_replaces_run(spark, sf_small):
+    import tempfile
+    hist = tempfile.mkdtemp(prefix="best-") + "/history"
+    n = plan.publish_best_items(spark, sf_small, run_ts=10, history=hist).count()
+    plan.publish_best_items(spark, sf_small, run_ts=10, history=hist)
+    plan.publish_best_items(spark, sf_small, run_ts=20, history=hist)
+    stored = spark.read.parquet(hist)
+    assert stored.where("run_ts = 10").count() == n and stored.count() == 2 * n
+
+
+def test_titles_rerun_leaves_same_table(spark, sf_odd):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="titles-") + "/titles"
+    first = sorted(r.title for r in plan.refresh_titles(spark, sf_odd, out).collect())
+    second = sorted(r.title for r in plan.refresh_titles(spark, sf_odd, out).collect())
+    assert first == second and len(first) == len(set(first))
