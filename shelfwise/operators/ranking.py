@@ -118,11 +118,12 @@ def review_pages(reviews: DataFrame, page_size: int = 10) -> DataFrame:
     """Every item's reviews newest first, in 1-based pages with previous/next flags.
 
     Order: reviewed_at desc (nulls last), then user_id, rating, review_text ascending with
-    nulls last. Numbering runs through ``number_rows``, so an item with a huge share of all
+    nulls last; user_name settles rows equal in all of those, so reruns page identically. Numbering runs through ``number_rows``, so an item with a huge share of all
     reviews is split over many tasks instead of one window partition.
     """
     order = [F.col("reviewed_at").desc_nulls_last(), F.col("user_id").asc_nulls_last(),
-             F.col("rating").asc_nulls_last(), F.col("review_text").asc_nulls_last()]
+             F.col("rating").asc_nulls_last(), F.col("review_text").asc_nulls_last(),
+             F.col("user_name").asc_nulls_last()]
     cols = ["item_id", "user_id", "user_name", "rating", "review_text", "reviewed_at"]
     numbered = number_rows(reviews.select(*cols), ["item_id"], order, "_n", "total_reviews")
     page = F.ceil(F.col("_n") / page_size)
@@ -143,7 +144,8 @@ SELECT item_id, CAST(ceil(n / 10.0) AS INTEGER) AS page,
        ceil(n / 10.0) > 1 AS has_prev, ceil(n / 10.0) * 10 < total_reviews AS has_next,
        user_id, user_name, rating, review_text, reviewed_at
 FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY reviewed_at DESC NULLS LAST,
-             user_id ASC NULLS LAST, rating ASC NULLS LAST, review_text ASC NULLS LAST) AS n,
+             user_id ASC NULLS LAST, rating ASC NULLS LAST, review_text ASC NULLS LAST,
+             user_name ASC NULLS LAST) AS n,
              count(*) OVER (PARTITION BY item_id) AS total_reviews
       FROM reviews)
 """

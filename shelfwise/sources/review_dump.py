@@ -33,7 +33,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("line_id", "file_name", "line", j.alias("j"))
     ok = (F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
           & F.col("j.reviewerID").isNotNull() & F.col("j.asin").isNotNull()
-          & F.rtrim("line").endswith("}"))
+          & F.col("line").rlike(r"\}\s*\z"))
     helpful = F.transform(F.from_json(F.col("j.helpful"), ArrayType(StringType())), lambda x: x.try_cast("int"))
     return parsed.select(
         "line_id", "file_name", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
