@@ -90,3 +90,36 @@ def lookup_items(queries: DataFrame, products: DataFrame, value_col: str = "quer
                      .when(F.col("title_item").isNotNull(), F.lit("title")).alias("matched_by"),
                 ))
     return asked.join(resolved, "value", "left").select("query_id", "value", "item_id", "title", "matched_by")
+
+
+def best_snapshot_drift(best_snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of the newest best-items run whose stored catalog copy no longer matches the
+    catalog: a changed title, price or image (null-safe), or an item gone from the catalog."""
+    newest = best_snapshots.agg(F.max("run_ts").alias("run_ts"))
+    run = best_snapshots.join(F.broadcast(newest), "run_ts", "left_semi")
+    cur = products.select("item_id", F.col("title").alias("_t"), F.col("price").alias("_p"),
+                          F.col("image_url").alias("_i"), F.lit(True).alias("_found"))
+    j = run.join(cur, "item_id", "left")
+    found = F.coalesce(F.col("_found"), F.lit(False))
+    out = j.select("run_ts", "item_id",
+                   (~found).alias("missing_from_catalog"),
+                   (found & ~F.col("title").eqNullSafe(F.col("_t"))).alias("title_changed"),
+                   (found & ~F.col("price").eqNullSafe(F.col("_p"))).alias("price_changed"),
+                   (found & ~F.col("image_url").eqNullSafe(F.col("_i"))).alias("image_changed"),
+                   F.col("title").alias("stored_title"), F.col("_t").alias("current_title"),
+                   F.col("price").alias("stored_price"), F.col("_p").alias("current_price"))
+    return out.where("missing_from_catalog or title_changed or price_changed or image_changed")
+
+
+BEST_SNAPSHOT_DRIFT_SQL = """
+WITH run AS (SELECT * FROM best_snapshots WHERE run_ts = (SELECT max(run_ts) FROM best_snapshots)),
+j AS (SELECT r.*, p.item_id AS p_id, p.title AS t, p.price AS pr, p.image_url AS iu
+      FROM run r LEFT JOIN products p ON p.item_id = r.item_id)
+SELECT * FROM (
+  SELECT run_ts, item_id, p_id IS NULL AS missing_from_catalog,
+         p_id IS NOT NULL AND title IS DISTINCT FROM t AS title_changed,
+         p_id IS NOT NULL AND price IS DISTINCT FROM pr AS price_changed,
+         p_id IS NOT NULL AND image_url IS DISTINCT FROM iu AS image_changed,
+         title AS stored_title, t AS current_title, price AS stored_price, pr AS current_price FROM j)
+WHERE missing_from_catalog OR title_changed OR price_changed OR image_changed
+"""

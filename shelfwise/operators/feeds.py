@@ -167,3 +167,31 @@ SELECT user_id, 'similar', position, item_id, title, similarity, review_count, a
 UNION ALL
 SELECT user_id, 'recommended', position, item_id, title, score, review_count, avg_rating, stars FROM rec
 """
+
+
+def recommendation_coverage(members: DataFrame, rec_snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalog item: how many members' newest recommendation lists contain it and its best
+    position there (null when no list does) - how much of the catalog the model reaches."""
+    entries = (latest_recommendations(rec_snapshots)
+               .select("user_idx", F.posexplode("recommendations").alias("_pos", "_e"))
+               .select("user_idx", (F.col("_pos") + 1).alias("position"), F.col("_e.item_idx").alias("item_idx")))
+    hits = (members.where(F.col("user_idx").isNotNull()).select("user_id", "user_idx")
+            .join(entries, "user_idx")
+            .groupBy("item_idx").agg(F.countDistinct("user_id").alias("members"),
+                                     F.min("position").cast("int").alias("best_position")))
+    return (products.select("item_id", "item_idx").join(hits, "item_idx", "left")
+            .select("item_id", F.coalesce("members", F.lit(0).cast("bigint")).alias("recommended_to"),
+                    "best_position"))
+
+
+RECOMMENDATION_COVERAGE_SQL = """
+WITH latest AS (
+  SELECT user_idx, recommendations FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_idx ORDER BY run_ts DESC) AS rn FROM rec_snapshots) WHERE rn = 1),
+e AS (SELECT user_idx, g.i AS position, recommendations[g.i].item_idx AS item_idx
+      FROM latest, LATERAL (SELECT unnest(range(1, len(recommendations) + 1)) AS i) g),
+h AS (SELECT e.item_idx, count(DISTINCT m.user_id) AS members, CAST(min(e.position) AS INTEGER) AS best_position
+      FROM members m JOIN e ON m.user_idx = e.user_idx GROUP BY e.item_idx)
+SELECT p.item_id, coalesce(h.members, 0) AS recommended_to, h.best_position
+FROM products p LEFT JOIN h ON p.item_idx = h.item_idx
+"""

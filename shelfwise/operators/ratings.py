@@ -127,3 +127,20 @@ SELECT user_id, item_id, rating FROM (
   FROM reviews WHERE rating IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+def rating_histogram(reviews: DataFrame) -> DataFrame:
+    """Per item: review rows at each whole star 0..5 (the rating rounded down, capped to 0..5),
+    rows without a rating, and all rows - the data behind a listing page's rating bars."""
+    star = F.least(F.greatest(F.floor("rating"), F.lit(0)), F.lit(5))
+    aggs = [F.count(F.when(star == s, 1)).alias(f"stars_{s}") for s in range(6)]
+    return reviews.groupBy("item_id").agg(*aggs, F.count(F.when(F.col("rating").isNull(), 1)).alias("unrated"),
+                                          F.count(F.lit(1)).alias("review_count"))
+
+
+RATING_HISTOGRAM_SQL = """
+SELECT item_id, """ + ", ".join(
+    f"count(*) FILTER (WHERE least(greatest(floor(rating), 0), 5) = {s}) AS stars_{s}" for s in range(6)) + """,
+       count(*) FILTER (WHERE rating IS NULL) AS unrated, count(*) AS review_count
+FROM reviews GROUP BY item_id
+"""

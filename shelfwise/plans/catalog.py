@@ -65,3 +65,8 @@ def neighbors_of_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 def latest_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Each user's newest stored recommendation list."""
     return rk.latest_recommendations(scan_table(spark, root, "rec_snapshots"))
+
+
+def best_snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest best-items run that are stale against the catalog."""
+    return cat.best_snapshot_drift(scan_table(spark, root, "best_snapshots"), scan_table(spark, root, "products"))

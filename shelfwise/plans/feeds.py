@@ -31,3 +31,9 @@ def home_feed(spark: SparkSession, root: str) -> DataFrame:
     t = lambda name: scan_table(spark, root, name)
     return feeds.home_feed(t("members"), t("best_snapshots"), t("reviews"), t("products"),
                            t("item_neighbors"), t("rec_snapshots"))
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many members' newest recommendation lists reach each catalog item."""
+    t = lambda name: scan_table(spark, root, name)
+    return feeds.recommendation_coverage(t("members"), t("rec_snapshots"), t("products"))

@@ -37,3 +37,8 @@ def dedupe_reviews(spark: SparkSession, root: str, output: str | None = None) ->
         write_replace(reduced, output)
         return spark.read.parquet(output)
     return reduced
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per-item counts of reviews at each whole star."""
+    return op.rating_histogram(scan_table(spark, root, "reviews"))
