@@ -94,8 +94,15 @@ def _earliest_post_per_pair(posts: DataFrame) -> DataFrame:
     return first_by(posts, POST_KEYS, keys, ["post_id"]).withColumnRenamed("post_id", "_first_post")
 
 
-def _stored_pairs(reviews: DataFrame) -> DataFrame:
-    return reviews.select(*POST_KEYS).distinct().withColumn("_stored", F.lit(True))
+def _stored_pairs(reviews: DataFrame, posts: DataFrame) -> DataFrame:
+    """Distinct (user_id, item_id) pairs of ``reviews`` that some post names.
+
+    The semi-join keeps the (small) post pairs on the build side, so the stored reviews are
+    streamed past them - broadcast when adaptive execution measures the pairs as small -
+    instead of the whole reviews table being de-duplicated for every batch of posts."""
+    pairs = posts.select(*POST_KEYS).distinct()
+    return (reviews.select(*POST_KEYS).join(pairs, POST_KEYS, "left_semi").distinct()
+            .withColumn("_stored", F.lit(True)))
 
 
 def reject_duplicate_reviews(posts: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def reject_duplicate_reviews(posts: DataFrame, reviews: DataFrame) -> DataFrame:
     ps = distinct_posts(posts).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
     firsts = _earliest_post_per_pair(ps)
     marked = (ps.select("post_id", *POST_KEYS)
-              .join(_stored_pairs(reviews), POST_KEYS, "left")
+              .join(_stored_pairs(reviews, ps), POST_KEYS, "left")
               .join(firsts, POST_KEYS, "left"))
     dup = F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("post_id") != F.col("_first_post"))
     return marked.select("post_id", *POST_KEYS, dup.alias("duplicate"))
@@ -162,7 +169,7 @@ def intake_outcomes(posts: DataFrame, reviews: DataFrame, members: DataFrame, pr
     e = e.withColumn("errors", reasons)
     eligible = e.where(F.size("errors") == 0)
     firsts = _earliest_post_per_pair(eligible)
-    e = (e.join(_stored_pairs(reviews), POST_KEYS, "left").join(firsts, POST_KEYS, "left"))
+    e = e.join(_stored_pairs(reviews, eligible), POST_KEYS, "left").join(firsts, POST_KEYS, "left")
     dup_codes = _codes(
         ((F.size("errors") == 0) & F.coalesce(F.col("_stored"), F.lit(False)), "already_reviewed"),
         ((F.size("errors") == 0) & (F.col("post_id") != F.col("_first_post")), "duplicate_post"))
