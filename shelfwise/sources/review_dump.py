@@ -51,3 +51,15 @@ def load_review_dump(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where("ok").select(*REVIEW_ROW_COLUMNS)
     bad = parsed.where(~F.col("ok")).select("line_id", "file_name", "line")
     return good, bad
+
+
+def read_dump_files(spark, path: str) -> DataFrame:
+    """Raw lines of review dump files (plain or gzip text, one review per line) as
+    (line_id, file_name, line), ready for ``load_review_dump``.
+
+    line_id is unique within one read; for gzip files, which Spark never splits, it is the
+    file's partition number and the line's position in the file, so an unchanged set of files
+    reads back with the same ids."""
+    raw = spark.read.text(path)
+    return raw.select(F.monotonically_increasing_id().alias("line_id"),
+                      F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

@@ -77,3 +77,17 @@ def test_dump_line_forms(spark):
     assert rows[0].reviewed_at == dt.datetime(2013, 4, 28, 0, 0)
     assert rows[1].rating == 5.0 and rows[1].reviewed_at is None
     assert sorted(r.line_id for r in bad.collect()) == [2, 3, 4, 5, 6]
+
+
+def test_dump_files_read_back(spark, tmp_path):
+    import gzip
+    # Made-up dump lines: one good, one broken.
+    path = tmp_path / "dump.json.gz"
+    with gzip.open(path, "wt", encoding="utf-8") as fh:
+        fh.write('{"reviewerID": "A1", "asin": "B1", "overall": 5.0}\n')
+        fh.write("{'reviewerID': None}\n")
+    from shelfwise.sources.review_dump import read_dump_files
+    lines = read_dump_files(spark, str(path))
+    good, bad = load_review_dump(lines)
+    assert lines.count() == 2 and good.count() == 1 and bad.count() == 1
+    assert good.first().item_id == "B1" and bad.first().file_name.endswith("dump.json.gz")
