@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import ranking as rk
-from shelfwise.sources.sinks import run_timestamp, stamp, write_replace, write_snapshot
+from shelfwise.session import output_or_scratch
+from shelfwise.sources.sinks import run_timestamp, write_replace, write_snapshot
 from shelfwise.sources.tables import scan_table
 
 
 def refresh_titles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Distinct catalog titles; with ``output`` the stored titles table there is replaced."""
-    titles = cat.distinct_titles(scan_table(spark, root, "products"))
-    if output:
-        write_replace(titles, output)
-        return spark.read.parquet(output)
-    return titles
+    """Distinct catalog titles, replacing the stored titles table at ``output`` (a fresh
+    folder under the checkpoint root when none is given); returns the table as written."""
+    output = output_or_scratch(spark, output, "titles")
+    write_replace(cat.distinct_titles(scan_table(spark, root, "products")), output)
+    return spark.read.parquet(output)
 
 
 def publish_best_items(spark: SparkSession, root: str, run_ts: int | None = None,
                        history: str | None = None, minimum_count: int = 10, limit: int = 10) -> DataFrame:
-    """One best-items run stamped with ``run_ts`` (now, by default). With ``history`` the run is
-    appended to that run_ts-partitioned table; a retry of the same run replaces its rows."""
+    """One best-items run stamped with ``run_ts`` (now, by default), appended to the
+    run_ts-partitioned ``history`` (a fresh folder under the checkpoint root when none is
+    given); a retry of the same run replaces its rows. Returns the stored run."""
     ts = run_timestamp() if run_ts is None else int(run_ts)
     run = rk.best_items(scan_table(spark, root, "reviews"), scan_table(spark, root, "products"),
                         minimum_count, limit)
-    if history:
-        write_snapshot(run, history, ts)
-        return spark.read.parquet(history).where(F.col("run_ts") == ts).select(*rk.BEST_ITEM_COLUMNS, "run_ts")
-    return stamp(run, ts)
+    history = output_or_scratch(spark, history, "best-items")
+    write_snapshot(run, history, ts)
+    return spark.read.parquet(history).where(F.col("run_ts") == ts).select(*rk.BEST_ITEM_COLUMNS, "run_ts")
 
 
 def latest_best_items(spark: SparkSession, root: str) -> DataFrame:

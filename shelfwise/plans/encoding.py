@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import encoding as enc
+from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import write_replace
 from shelfwise.sources.tables import scan_table
 
@@ -22,25 +23,24 @@ def encode_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_ids(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Re-encoded reviews. With ``output_root`` the two dictionaries and both rewritten tables
-    are written under it (``item_index``, ``user_index``, ``products``, ``reviews``); the
-    sources are never overwritten while being read."""
+    """Re-encoded reviews. The two dictionaries and both rewritten tables are written under
+    ``output_root`` (``item_index``, ``user_index``, ``products``, ``reviews``; a fresh folder
+    under the checkpoint root when none is given); the sources are never overwritten while
+    being read."""
     reviews, products, items, users = enc.encode_ids(scan_table(spark, root, "reviews"),
                                                      scan_table(spark, root, "products"))
-    if not output_root:
-        return reviews
+    output_root = output_or_scratch(spark, output_root, "encoded")
     for name, df in (("item_index", items), ("user_index", users), ("products", products), ("reviews", reviews)):
         write_replace(df, os.path.join(output_root, f"{name}.parquet"))
     return spark.read.parquet(os.path.join(output_root, "reviews.parquet"))
 
 
 def extend_user_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Extended reviewer dictionary; with ``output`` it is written there."""
-    extended = enc.extend_user_dictionary(scan_table(spark, root, "reviews"))
-    if output:
-        write_replace(extended, output)
-        return spark.read.parquet(output)
-    return extended
+    """Extended reviewer dictionary, written to ``output`` (a fresh folder under the checkpoint
+    root when none is given)."""
+    output = output_or_scratch(spark, output, "user-dictionary")
+    write_replace(enc.extend_user_dictionary(scan_table(spark, root, "reviews")), output)
+    return spark.read.parquet(output)
 
 
 def fill_user_ids(spark: SparkSession, root: str, dictionary_path: str) -> DataFrame:

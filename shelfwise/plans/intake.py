@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import intake
 from shelfwise.sources.review_dump import load_review_dump as parse_dump
+from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import write_replace
 from shelfwise.sources.tables import scan_table
 
 
 def load_review_dump(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Typed review rows from the raw dump lines. With ``output_root`` the rows are written to
-    ``reviews.parquet`` and the unparsable lines to ``quarantine.parquet`` under it; a rerun
-    replaces both."""
+    """Typed review rows from the raw dump lines. The rows are written to ``reviews.parquet``
+    and the unparsable lines to ``quarantine.parquet`` under ``output_root`` (a fresh folder
+    under the checkpoint root when none is given); a rerun replaces both."""
     good, bad = parse_dump(scan_table(spark, root, "review_lines"))
-    if not output_root:
-        return good
+    output_root = output_or_scratch(spark, output_root, "review-dump")
     write_replace(good, os.path.join(output_root, "reviews.parquet"))
     write_replace(bad, os.path.join(output_root, "quarantine.parquet"))
     return spark.read.parquet(os.path.join(output_root, "reviews.parquet"))
@@ -47,13 +47,18 @@ def enrich_new_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def register_users(spark: SparkSession, root: str, members_output: str | None = None,
                    rejects_output: str | None = None) -> DataFrame:
-    """New members from the sign-up batch. With ``members_output`` the members table plus the
-    new rows is written there (never over the source); ``rejects_output`` receives rejected
-    sign-ups with their reasons."""
+    """New members from the sign-up batch. The members table plus the new rows is written to
+    ``members_output`` (never over the source) and rejected sign-ups with their reasons to
+    ``rejects_output``; fresh folders under the checkpoint root are used when none are given.
+    Returns the new member rows as written."""
     signups, members = scan_table(spark, root, "signups"), scan_table(spark, root, "members")
     new = intake.register_users(signups, members)
-    if rejects_output:
-        write_replace(intake.signup_outcomes(signups, members).where("not accepted"), rejects_output)
-    if members_output:
-        write_replace(members.unionByName(new.drop("signup_id")), members_output)
+    base = output_or_scratch(spark, None, "registration")
+    rejects_output = rejects_output or os.path.join(base, "rejected.parquet")
+    members_output = members_output or os.path.join(base, "members.parquet")
+    new_output = os.path.join(base, "new_members.parquet")
+    write_replace(new, new_output)
+    new = spark.read.parquet(new_output)
+    write_replace(intake.signup_outcomes(signups, members).where("not accepted"), rejects_output)
+    write_replace(members.unionByName(new.drop("signup_id")), members_output)
     return new

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import ratings as op
+from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import write_replace
 from shelfwise.sources.tables import scan_table
 
@@ -30,13 +31,11 @@ def approx_item_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_reviews(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """One review per (user, item), the first written. With ``output`` the reduced table is also
-    written there, which must not be the reviews table itself."""
-    reduced = op.dedupe_reviews(scan_table(spark, root, "reviews"))
-    if output:
-        write_replace(reduced, output)
-        return spark.read.parquet(output)
-    return reduced
+    """One review per (user, item), the first written, written to ``output`` (never the reviews
+    table itself; a fresh folder under the checkpoint root when none is given)."""
+    output = output_or_scratch(spark, output, "deduped-reviews")
+    write_replace(op.dedupe_reviews(scan_table(spark, root, "reviews")), output)
+    return spark.read.parquet(output)
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import similarity as sim
 from shelfwise.operators.ratings import unique_ratings
+from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import write_replace
 from shelfwise.sources.tables import scan_table
 
@@ -32,14 +33,14 @@ def pearson_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def build_similarity_table(spark: SparkSession, root: str, method: str = "cosine", k: int = 10,
                            output: str | None = None) -> DataFrame:
-    """The daily top-``k`` neighbour table; with ``output`` the stored table there is replaced.
-    An unknown ``method`` raises before anything is read."""
+    """The daily top-``k`` neighbour table, replacing the stored table at ``output`` (a fresh
+    folder under the checkpoint root when none is given). An unknown ``method`` raises before
+    anything is read."""
     sim.check_method(method)
     table = sim.similarity_table(scan_table(spark, root, "reviews"), method, k)
-    if output:
-        write_replace(table, output)
-        return spark.read.parquet(output)
-    return table
+    output = output_or_scratch(spark, output, "item-similarity")
+    write_replace(table, output)
+    return spark.read.parquet(output)
 
 
 def approx_similar_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -52,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def output_or_scratch(spark: SparkSession, path: str | None, purpose: str) -> str:
+    """``path`` when the caller names one, else a fresh folder under the checkpoint root."""
+    return path or scratch_path(spark, purpose)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "shelfwise", purpose, uuid.uuid4().hex)
