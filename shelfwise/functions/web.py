@@ -31,6 +31,11 @@ def bare_host(host: str = "host") -> Column:
     return F.substring_index(F.col(host), ":", 1)
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Exact elapsed seconds as decimal(24,6); null if either end is null."""
     micros = F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shelfwise.functions.jsontext import message_envelope
 from shelfwise.functions.urls import percent_decode
 from shelfwise.functions.web import (bare_host, client_ip, logged_path, query_params, route, seconds_between,
-                                     sorted_map)
+                                     sorted_map, utc_date)
 
 RECORD_COLUMNS = ["request_no", "method", "path", "status", "duration", "time", "ip", "host", "params",
                   "request_id"]
@@ -74,7 +74,7 @@ def log_messages(records: DataFrame) -> DataFrame:
 
 
 def _by_day_route(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests).withColumn("day", F.to_date("started_at")).withColumn("route", route())
+    return distinct_requests(requests).withColumn("day", utc_date("started_at")).withColumn("route", route())
 
 
 def _is_client_error(status: str = "status") -> Column:
@@ -136,7 +136,7 @@ FROM v GROUP BY item_id
 def approx_distinct_visitors(requests: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact logged requests and estimated distinct client addresses per day."""
     r = distinct_requests(requests).where(logged_path())
-    return (r.groupBy(F.to_date("started_at").alias("day"))
+    return (r.groupBy(utc_date("started_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct(client_ip(), relative_sd).alias("visitors")))
 

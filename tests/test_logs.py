@@ -119,3 +119,13 @@ def test_quantiles_and_visitors_within_bounds(spark, sf_mid):
              .groupBy(F.to_date("started_at").alias("day"))
              .agg(F.countDistinct(F.coalesce("forwarded_for", "remote_addr")).alias("exact")))
     assert v.join(exact, "day").where(F.abs(F.col("visitors") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf_small):
+    utc = sorted((r.day, r.route, r.requests) for r in plan.error_rate_by_route(spark, sf_small).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted((r.day, r.route, r.requests) for r in plan.error_rate_by_route(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
