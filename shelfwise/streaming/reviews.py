@@ -68,7 +68,7 @@ def start_review_stream(spark: SparkSession, root: str, output: str, max_files_p
     """Start the intake stream over ``review_posts`` writing under ``output``."""
     src = stream_table(spark, root, "review_posts", max_files_per_trigger)
     q = (src.writeStream.option("checkpointLocation", _paths(output)["_checkpoint"])
-         .foreachBatch(lambda df, bid: process_batch(spark, root, output, df, bid)))
+         .foreachBatch(lambda df, bid: process_batch(df.sparkSession, root, output, df, bid)))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
