@@ -30,21 +30,28 @@ def _codes(*pairs: tuple[Column, str]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in pairs]))
 
 
-def review_errors(rating: str = "rating", text: str = "review_text", item: str = "item_id") -> Column:
-    """Reason codes, in order: missing_rating, missing_text, short_text, missing_item."""
+def review_errors(rating: str = "rating", text: str = "review_text", item: str = "item_id",
+                  rating_range: tuple[float, float] | None = None) -> Column:
+    """Reason codes, in order: missing_rating, missing_text, short_text, missing_item, and -
+    only when ``rating_range`` is given - rating_out_of_range for a rating outside it."""
     r, t, i = F.col(rating), F.col(text), F.col(item)
     blank_text = t.isNull() | is_blank(t)
-    return _codes(
+    checks = [
         (r.isNull() | (r == 0), "missing_rating"),
         (blank_text, "missing_text"),
         (~blank_text & (F.length(t) < MIN_TEXT), "short_text"),
         (i.isNull() | is_blank(i), "missing_item"),
-    )
+    ]
+    if rating_range is not None:
+        lo, hi = rating_range
+        checks.append((r.isNotNull() & (r != 0) & ~r.between(lo, hi), "rating_out_of_range"))
+    return _codes(*checks)
 
 
-def validate_reviews(posts: DataFrame) -> DataFrame:
-    """(post_id, errors, valid) per distinct post."""
-    return (distinct_posts(posts).select("post_id", review_errors().alias("errors"))
+def validate_reviews(posts: DataFrame, rating_range: tuple[float, float] | None = None) -> DataFrame:
+    """(post_id, errors, valid) per distinct post; ratings outside ``rating_range`` are errors
+    only when a range is given."""
+    return (distinct_posts(posts).select("post_id", review_errors(rating_range=rating_range).alias("errors"))
             .withColumn("valid", F.size("errors") == 0))
 
 

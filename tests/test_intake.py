@@ -28,6 +28,8 @@ def test_review_checks(spark):
     got = {r.post_id: list(r.errors) for r in intake.validate_reviews(posts).collect()}
     assert got == {1: [], 2: ["missing_text"], 3: ["missing_rating"],
                    4: ["missing_rating", "short_text", "missing_item"], 5: ["missing_text"], 6: []}
+    ranged = {r.post_id: list(r.errors) for r in intake.validate_reviews(posts, (1, 5)).collect()}
+    assert ranged[5] == ["missing_text", "rating_out_of_range"] and ranged[6] == ["rating_out_of_range"]
 
 
 def test_email_rule(spark):
