@@ -63,13 +63,8 @@ def write_snapshot(df: DataFrame, path: str, run_ts: int, column: str = "run_ts"
     """
     refuse_own_input(df, path)
     stamped = stamp(df.drop(column) if column in df.columns else df, run_ts, column)
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        stamped.write.mode("overwrite").format(fmt).partitionBy(column).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (stamped.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).save(path))
     return path
 
 
