@@ -46,3 +46,11 @@ def extend_user_dictionary(spark: SparkSession, root: str, output: str | None =
 def fill_user_ids(spark: SparkSession, root: str, dictionary_path: str) -> DataFrame:
     """Reviews whose missing user_idx is filled from a written dictionary."""
     return enc.apply_user_dictionary(scan_table(spark, root, "reviews"), spark.read.parquet(dictionary_path))
+
+
+def extend_item_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Item dictionary keeping stored catalog ids and numbering new items, written to ``output``
+    (a fresh folder under the checkpoint root when none is given)."""
+    output = output_or_scratch(spark, output, "item-dictionary")
+    write_replace(enc.extend_item_dictionary(scan_table(spark, root, "products")), output)
+    return spark.read.parquet(output)

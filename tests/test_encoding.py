@@ -34,6 +34,7 @@ def test_encoding_jobs_match_sql(spark, request, root_name):
     assert_same(plan.encode_users(spark, root), root, enc.ENCODE_USERS_SQL)
     assert_same(plan.encode_ids(spark, root), root, enc.ENCODE_IDS_SQL)
     assert_same(plan.extend_user_dictionary(spark, root), root, enc.EXTEND_USER_DICTIONARY_SQL)
+    assert_same(plan.extend_item_dictionary(spark, root), root, enc.EXTEND_ITEM_DICTIONARY_SQL)
 
 
 def test_encode_ids_writes_without_losing_rows(spark, sf_small):
