@@ -16,8 +16,10 @@ _UPPER_CONTROL_ESCAPES = ["000B", "000E", "000F", "001A", "001B", "001C", "001D"
 
 
 def _lower_control_escapes(c: Column) -> Column:
+    # Only escapes the writer produced: a backslash preceded by an even number of backslashes
+    # (an escaped backslash followed by the text "u000B" stays as it is).
     for code in _UPPER_CONTROL_ESCAPES:
-        c = F.replace(c, F.lit("\\u" + code), F.lit("\\u" + code.lower()))
+        c = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\u" + code, "$1\\\\u" + code.lower())
     return c
 
 

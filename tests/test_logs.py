@@ -67,7 +67,8 @@ def test_request_aggregates_match_sql(spark, request, root_name):
 
 def test_envelope_escapes_like_python(spark):
     # Made-up log messages with quotes, control characters, accents and an emoji.
-    msgs = ['plain', 'quote " and \\ back', 'tab\tnew\nline\x1f\x0b', 'café ünïcode', 'emoji \U0001F600 end', None, '']
+    msgs = ['plain', 'quote " and \\ back', 'tab\tnew\nline\x1f\x0b', 'café ünïcode', 'emoji \U0001F600 end', None, '',
+            'literal \\u001F and \\\\u000B text', 'mix \x1f\\u001F\x0e']
     df = spark.createDataFrame([(m,) for m in msgs], "m string")
     got = [r.v for r in df.select(message_envelope(F.col("m")).alias("v")).collect()]
     assert got == [json.dumps({"message": m}) for m in msgs]
