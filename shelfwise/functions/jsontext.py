@@ -15,7 +15,8 @@ from pyspark.sql import Column, functions as F
 _UPPER_CONTROL_ESCAPES = ["000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"]
 
 
-def _lower_control_escapes(c: Column) -> Column:
+def lower_control_escapes(c: Column) -> Column:
+    """Rewrite the writer's upper-case control-character escapes (``\\u001F``) in lower case."""
     # Only escapes the writer produced: a backslash preceded by an even number of backslashes
     # (an escaped backslash followed by the text "u000B" stays as it is).
     for code in _UPPER_CONTROL_ESCAPES:
@@ -40,7 +41,7 @@ def ascii_json_string(c: Column) -> Column:
     """A JSON string literal for ``c`` using only ASCII; null for null."""
     wrapped = F.to_json(F.struct(c.alias("s")))          # {"s":"..."}
     body = F.regexp_replace(wrapped, r'^\{"s":|\}$', "")
-    body = _lower_control_escapes(body)
+    body = lower_control_escapes(body)
     escaped = F.array_join(F.transform(F.regexp_extract_all(body, F.lit("(?s)."), F.lit(0)), _escape_char), "")
     return F.when(c.isNull(), F.lit(None)).when(body.rlike(r"[^\x00-\x7F]"), escaped).otherwise(body)
 

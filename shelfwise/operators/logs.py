@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shelfwise.functions.jsontext import message_envelope
+from shelfwise.functions.jsontext import lower_control_escapes, message_envelope
 from shelfwise.functions.urls import percent_decode
 from shelfwise.functions.web import (bare_host, client_ip, logged_path, query_params, route, seconds_between,
                                      sorted_map, utc_date)
@@ -47,7 +47,7 @@ def record_lines(records: DataFrame) -> DataFrame:
     """(request_no, line): 'method=.. path=.. status=.. duration=.. time=.. ip=.. host=.. params=..'
     plus ' request_id=..' when present. Arguments are compact JSON with sorted keys."""
     nul = F.lit("null")
-    params = F.coalesce(F.to_json(sorted_map(F.col("params"))), F.lit("{}"))
+    params = F.coalesce(lower_control_escapes(F.to_json(sorted_map(F.col("params")))), F.lit("{}"))
     rid = F.col("request_id")
     line = F.concat(
         F.lit("method="), F.coalesce(F.col("method"), nul),

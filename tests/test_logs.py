@@ -130,3 +130,16 @@ def test_days_are_utc_whatever_the_session_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_lines_escape_like_python(spark):
+    # Made-up requests with control characters, quotes and non-ASCII in their arguments.
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    rows = [(1, "GET", "/x", 200, t, t + dt.timedelta(milliseconds=1250), None, "10.0.0.1", "Host:80",
+             "a=%1F%0B&b=%22q%22&c=caf%C3%A9&a=&d&&e=x%zz", ""),
+            (2, "POST", "/y", 500, t, None, "", "10.0.0.2", "h", "", "rid")]
+    df = spark.createDataFrame(rows, "request_no bigint, method string, path string, status int, started_at timestamp, "
+                                     "ended_at timestamp, forwarded_for string, remote_addr string, host string, "
+                                     "query_string string, request_id string")
+    got = {r.request_no: r.line for r in logs.request_log_lines(df).collect()}
+    assert got == {r.request_no: _py_line(r) for r in df.collect()}
