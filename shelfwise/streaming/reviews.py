@@ -22,7 +22,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.operators import intake
-from shelfwise.operators.ratings import item_rating_stats
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import scan_table, stream_table
 from shelfwise.streaming.runner import BATCH_COL, read_batches, write_batch

@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 import math
-import re
 import urllib.parse
 from decimal import ROUND_HALF_UP, Decimal
 

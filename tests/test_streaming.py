@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import Window, functions as F
 
 from shelfwise.operators import intake, logs
