@@ -11,6 +11,11 @@ batch replaces itself):
 * ``item_deltas`` - per-item review count and rating sums of the accepted posts,
 * ``hourly_deltas`` - per (hour of posted_at, item) counts of the accepted posts.
 
+The stored item statistics (``item_stats``) are updated in place: the table is partitioned
+into hash buckets of item_id, each batch rewrites only the buckets its items fall in (dynamic
+partition overwrite), and every rewritten row records the batch applied, so a retried batch
+finds its buckets already updated and adds nothing.
+
 Replayed posts already handled by an earlier batch are skipped by post_id. A single writer is
 assumed, and the tables are re-read for each batch.
 """
@@ -22,14 +27,57 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.operators import intake
-from shelfwise.session import scratch_path
+from shelfwise.session import checkpoint_root, scratch_path
 from shelfwise.sources.tables import scan_table, stream_table
-from shelfwise.streaming.runner import BATCH_COL, read_batches, write_batch
+from shelfwise.streaming.runner import BATCH_COL, path_exists, read_batches, write_batch
+
+
+STAT_BUCKETS = 64
 
 
 def _paths(output: str) -> dict[str, str]:
     return {name: os.path.join(output, name) for name in
-            ("accepted", "rejected", "item_deltas", "hourly_deltas", "_checkpoint")}
+            ("accepted", "rejected", "item_deltas", "hourly_deltas", "item_stats", "_checkpoint")}
+
+
+def _bucket(c: str = "item_id") -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(STAT_BUCKETS)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def init_item_stats(spark: SparkSession, root: str, output: str) -> None:
+    """Create the stored item statistics from the stored reviews, once."""
+    path = _paths(output)["item_stats"]
+    if path_exists(spark, path):
+        return
+    base = scan_table(spark, root, "reviews").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rating_n"))
+    _write_buckets(base.withColumn("applied_batch", F.lit(-1).cast("bigint")).withColumn("bucket", _bucket()), path)
+
+
+def apply_item_deltas(spark: SparkSession, output: str, deltas: DataFrame, batch_id: int) -> None:
+    """Fold one batch's per-item deltas into the buckets they touch, once per batch."""
+    path = _paths(output)["item_stats"]
+    deltas = deltas.withColumn("bucket", _bucket())
+    touched = deltas.select("bucket").distinct()
+    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    done = current.where(F.col("applied_batch") >= batch_id).select("bucket").distinct()
+    fresh = (current.join(done, "bucket", "left_anti").drop("applied_batch")
+             .unionByName(deltas.join(done, "bucket", "left_anti"))
+             .groupBy("bucket", "item_id").agg(F.sum("review_count").alias("review_count"),
+                                               F.sum("rating_sum").alias("rating_sum"),
+                                               F.sum("rating_n").alias("rating_n"))
+             .withColumn("applied_batch", F.lit(batch_id).cast("bigint")))
+    # Materialize first, so the rewrite never reads the partitions it replaces.
+    fresh = fresh.checkpoint(eager=True)
+    if not fresh.isEmpty():
+        _write_buckets(fresh.select("item_id", "review_count", "rating_sum", "rating_n", "applied_batch", "bucket"),
+                       path)
 
 
 def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame, batch_id: int) -> None:
@@ -56,6 +104,8 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
                                                  F.sum("rating").alias("rating_sum"),
                                                  F.count("rating").alias("rating_n")),
                     p["item_deltas"], batch_id)
+        deltas = read_batches(spark, p["item_deltas"]).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        apply_item_deltas(spark, output, deltas, batch_id)
         write_batch(fresh.groupBy(F.window("reviewed_at", "1 hour").start.alias("window_start"), "item_id")
                     .agg(F.count(F.lit(1)).alias("reviews")), p["hourly_deltas"], batch_id)
     finally:
@@ -65,6 +115,8 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
 def start_review_stream(spark: SparkSession, root: str, output: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Start the intake stream over ``review_posts`` writing under ``output``."""
+    checkpoint_root(spark)
+    init_item_stats(spark, root, output)
     src = stream_table(spark, root, "review_posts", max_files_per_trigger)
     q = (src.writeStream.option("checkpointLocation", _paths(output)["_checkpoint"])
          .foreachBatch(lambda df, bid: process_batch(df.sparkSession, root, output, df, bid)))
@@ -91,19 +143,12 @@ def accepted_reviews(spark: SparkSession, output: str) -> DataFrame:
 
 
 def current_item_stats(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Item review count and mean rating over the stored reviews plus every accepted post.
-
-    The stored reviews contribute their grouped sums once; each batch adds a small delta, so
-    an update touches only the items of that batch."""
-    base = scan_table(spark, root, "reviews").groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rating_n"))
-    deltas = read_batches(spark, _paths(output)["item_deltas"])
-    if deltas is not None:
-        base = base.unionByName(deltas.drop(BATCH_COL))
-    return base.groupBy("item_id").agg(
-        F.sum("review_count").alias("review_count"),
-        F.try_divide(F.sum("rating_sum"), F.sum("rating_n")).alias("avg_rating"))
+    """The stored item statistics: review count and mean rating over the stored reviews plus
+    every accepted post, as kept up to date by the stream."""
+    init_item_stats(spark, root, output)
+    stats = spark.read.parquet(_paths(output)["item_stats"])
+    return stats.select("item_id", "review_count",
+                        F.try_divide(F.col("rating_sum"), F.col("rating_n")).alias("avg_rating"))
 
 
 def trending_items(spark: SparkSession, output: str, k: int = 10) -> DataFrame:

@@ -122,3 +122,18 @@ def test_request_streams_match_batch(spark, sf_small):
     assert got.join(want, ["request_no", "value"], "left_anti").count() == 0
     windows = log_streams.request_rate_windows(spark, work, out2)
     assert_same(windows, sf_small, log_streams.REQUEST_RATE_WINDOWS_SQL)
+
+
+def test_item_stats_retry_applies_a_batch_once(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="stats-")
+    review_streams.init_item_stats(spark, sf_small, out)
+    before = {r.item_id: (r.review_count, r.avg_rating) for r in review_streams.current_item_stats(spark, sf_small, out).collect()}
+    delta = spark.createDataFrame([("new-item", 2, 9.0, 2), (next(iter(before)), 1, 5.0, 1)],
+                                  "item_id string, review_count bigint, rating_sum double, rating_n bigint")
+    review_streams.apply_item_deltas(spark, out, delta, 0)
+    review_streams.apply_item_deltas(spark, out, delta, 0)
+    after = {r.item_id: (r.review_count, r.avg_rating) for r in review_streams.current_item_stats(spark, sf_small, out).collect()}
+    assert after["new-item"] == (2, 4.5)
+    first = next(iter(before))
+    assert after[first][0] == before[first][0] + 1
+    assert len(after) == len(before) + 1
