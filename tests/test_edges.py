@@ -53,3 +53,13 @@ def test_member_without_ratings_or_runs(spark):
     got = {r.user_id: (r.review_count, r.snapshot_count, r.has_reviews, r.has_recommendations)
            for r in feeds.user_activity(members, reviews, snaps).collect()}
     assert got == {"a@x.io": (0, 0, False, False), "b@x.io": (1, 1, True, True)}
+
+
+def test_home_feed_without_best_runs(spark, sf_small):
+    t = lambda n: spark.read.parquet(f"{sf_small}/{n}.parquet")
+    empty_best = t("best_snapshots").limit(0)
+    feed = feeds.home_feed(t("members"), empty_best, t("reviews"), t("products"), t("item_neighbors"),
+                           t("rec_snapshots"))
+    sections = {r.section for r in feed.select("section").distinct().collect()}
+    assert "best" not in sections and sections <= {"similar", "recommended"}
+    assert feed.columns == feeds.FEED_COLUMNS
