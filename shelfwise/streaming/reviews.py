@@ -87,8 +87,11 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
     posts = intake.distinct_posts(posts)
     earlier = [t for t in (read_batches(spark, p["accepted"], before=batch_id),
                            read_batches(spark, p["rejected"], before=batch_id)) if t is not None]
+    ids = posts.select("post_id")
     for t in earlier:
-        posts = posts.join(t.select("post_id"), "post_id", "left_anti")
+        # Driven by this batch's (small) id set: the growing tables are only scanned past it.
+        seen = t.select("post_id").join(ids, "post_id", "left_semi").distinct()
+        posts = posts.join(seen, "post_id", "left_anti")
     stored = reviews.select(*intake.POST_KEYS)
     accepted_before = read_batches(spark, p["accepted"], before=batch_id)
     if accepted_before is not None:
