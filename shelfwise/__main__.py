@@ -24,6 +24,7 @@ JOBS = {
     "item_rating_stats": ratings.item_rating_stats, "user_rating_stats": ratings.user_rating_stats,
     "orphan_reviews": ratings.orphan_reviews, "approx_item_reviewers": ratings.approx_item_reviewers,
     "dedupe_reviews": ratings.dedupe_reviews, "rating_histogram": ratings.rating_histogram,
+    "review_helpfulness": ratings.review_helpfulness,
     "refresh_titles": catalog.refresh_titles, "publish_best_items": catalog.publish_best_items,
     "latest_best_items": catalog.latest_best_items, "item_cards": catalog.item_cards,
     "lookup_items": catalog.lookup_items, "review_pages": catalog.review_pages,

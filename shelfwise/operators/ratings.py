@@ -144,3 +144,26 @@ SELECT item_id, """ + ", ".join(
        count(*) FILTER (WHERE rating IS NULL) AS unrated, count(*) AS review_count
 FROM reviews GROUP BY item_id
 """
+
+
+def review_helpfulness(reviews: DataFrame) -> DataFrame:
+    """Per item: helpful and total votes summed over its reviews' ``helpful`` pairs, the number
+    of reviews that received any vote, and the helpful share (null without votes)."""
+    helpful = F.get(F.col("helpful"), 0).cast("bigint")
+    total = F.get(F.col("helpful"), 1).cast("bigint")
+    return (reviews.groupBy("item_id")
+            .agg(F.sum(F.coalesce(helpful, F.lit(0))).alias("helpful_votes"),
+                 F.sum(F.coalesce(total, F.lit(0))).alias("total_votes"),
+                 F.count(F.when(total > 0, 1)).alias("voted_reviews"))
+            .withColumn("helpful_share", F.try_divide(F.col("helpful_votes"), F.col("total_votes"))))
+
+
+REVIEW_HELPFULNESS_SQL = """
+SELECT item_id, sum(coalesce(CAST(helpful[1] AS BIGINT), 0)) AS helpful_votes,
+       sum(coalesce(CAST(helpful[2] AS BIGINT), 0)) AS total_votes,
+       count(*) FILTER (WHERE helpful[2] > 0) AS voted_reviews,
+       CASE WHEN sum(coalesce(CAST(helpful[2] AS BIGINT), 0)) = 0 THEN NULL
+            ELSE sum(coalesce(CAST(helpful[1] AS BIGINT), 0)) / sum(coalesce(CAST(helpful[2] AS BIGINT), 0)) END
+         AS helpful_share
+FROM reviews GROUP BY item_id
+"""

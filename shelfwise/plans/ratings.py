@@ -41,3 +41,8 @@ def dedupe_reviews(spark: SparkSession, root: str, output: str | None = None) ->
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per-item counts of reviews at each whole star."""
     return op.rating_histogram(scan_table(spark, root, "reviews"))
+
+
+def review_helpfulness(spark: SparkSession, root: str) -> DataFrame:
+    """Helpful-vote totals and share per item."""
+    return op.review_helpfulness(scan_table(spark, root, "reviews"))
