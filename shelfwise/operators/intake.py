@@ -115,7 +115,7 @@ def _stored_pairs(reviews: DataFrame, posts: DataFrame) -> DataFrame:
 def reject_duplicate_reviews(posts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Flag posts repeating a stored (user_id, item_id) or an earlier post of the same pair
     (earlier by received_at, then posted_at, then post_id). Ids are compared exactly."""
-    ps = distinct_posts(posts).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    ps = distinct_posts(posts.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()))
     firsts = _earliest_post_per_pair(ps)
     marked = (ps.select("post_id", *POST_KEYS)
               .join(_stored_pairs(reviews, ps), POST_KEYS, "left")

@@ -20,7 +20,9 @@ RECORD_COLUMNS = ["request_no", "method", "path", "status", "duration", "time",
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_no; repeated deliveries are identical copies."""
+    """One row per request_no; repeated deliveries are identical copies, so callers filter
+    *before* de-duplicating: the predicates then reach the Parquet scan and fewer rows are
+    shuffled by request_no."""
     return requests.dropDuplicates(["request_no"])
 
 
@@ -35,7 +37,7 @@ def shape_records(requests: DataFrame) -> DataFrame:
 
 def request_log_records(requests: DataFrame) -> DataFrame:
     """Request log records of the distinct requests, skipping icon and static files."""
-    return shape_records(distinct_requests(requests))
+    return shape_records(distinct_requests(requests.where(logged_path())))
 
 
 def _duration_text(d: Column) -> Column:
@@ -74,6 +76,7 @@ def log_messages(records: DataFrame) -> DataFrame:
 
 
 def _by_day_route(requests: DataFrame) -> DataFrame:
+    """Distinct requests (filter the input first) with their UTC day and route."""
     return distinct_requests(requests).withColumn("day", utc_date("started_at")).withColumn("route", route())
 
 
@@ -103,7 +106,7 @@ FROM r GROUP BY 1, 2
 def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact request count and approximate p50/p95/p99 latency (seconds) per day and route;
     each quantile is an observed latency within 1/accuracy of the requested rank."""
-    r = _by_day_route(requests).where(F.col("ended_at").isNotNull()) \
+    r = _by_day_route(requests.where(F.col("ended_at").isNotNull())) \
         .withColumn("latency", seconds_between("started_at", "ended_at").cast("double"))
     agg = r.groupBy("day", "route").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -115,8 +118,8 @@ def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> Dat
 def item_page_views(requests: DataFrame) -> DataFrame:
     """Successful GETs of item pages per (decoded) item id: views, distinct visitors, last view."""
     pattern = r"^/search_book/([^/]+)(/[^/]+)?$"
-    views = (distinct_requests(requests)
-             .where((F.col("method") == "GET") & (F.col("status") == 200) & F.col("path").rlike(pattern))
+    wanted = requests.where((F.col("method") == "GET") & (F.col("status") == 200) & F.col("path").rlike(pattern))
+    views = (distinct_requests(wanted)
              .select(percent_decode(F.regexp_extract("path", pattern, 1)).alias("item_id"),
                      client_ip().alias("ip"), "started_at"))
     return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views"), F.countDistinct("ip").alias("visitors"),
@@ -135,7 +138,7 @@ FROM v GROUP BY item_id
 
 def approx_distinct_visitors(requests: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Exact logged requests and estimated distinct client addresses per day."""
-    r = distinct_requests(requests).where(logged_path())
+    r = distinct_requests(requests.where(logged_path()))
     return (r.groupBy(utc_date("started_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct(client_ip(), relative_sd).alias("visitors")))

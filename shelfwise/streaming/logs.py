@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.functions.web import route, seconds_between
+from shelfwise.functions.web import logged_path, route, seconds_between
 from shelfwise.operators import logs
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import stream_table
@@ -30,7 +30,9 @@ def start_request_log_stream(spark: SparkSession, root: str, checkpoint: str, fm
 
     Repeated deliveries are dropped by streaming de-duplication on request_no; with no watermark
     the seen keys are kept in the state store (use the RocksDB provider at scale)."""
-    src = stream_table(spark, root, "http_requests", max_files_per_trigger).dropDuplicates(["request_no"])
+    src = (stream_table(spark, root, "http_requests", max_files_per_trigger)
+           .where(logged_path())              # copies are identical: filter first, keep less state
+           .dropDuplicates(["request_no"]))
     return start(logs.log_messages(logs.shape_records(src)), checkpoint, fmt, path, options, "append", available_now)
 
 
