@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import ranking as rk
 from shelfwise.session import output_or_scratch
-from shelfwise.sources.sinks import run_timestamp, write_replace, write_snapshot
+from shelfwise.sources.sinks import read_run, run_timestamp, write_replace, write_snapshot
 from shelfwise.sources.tables import scan_table
 
 
@@ -29,7 +29,7 @@ def publish_best_items(spark: SparkSession, root: str, run_ts: int | None = None
                         minimum_count, limit)
     history = output_or_scratch(spark, history, "best-items")
     write_snapshot(run, history, ts)
-    return spark.read.parquet(history).where(F.col("run_ts") == ts).select(*rk.BEST_ITEM_COLUMNS, "run_ts")
+    return read_run(spark, history, ts).select(*rk.BEST_ITEM_COLUMNS, "run_ts")
 
 
 def latest_best_items(spark: SparkSession, root: str) -> DataFrame:

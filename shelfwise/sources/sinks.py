@@ -68,6 +68,13 @@ def write_snapshot(df: DataFrame, path: str, run_ts: int, column: str = "run_ts"
     return path
 
 
+def read_run(spark, path: str, run_ts: int, column: str = "run_ts", fmt: str = "parquet") -> DataFrame:
+    """One run of a stamped history. The partition value is read back as ``bigint`` (Spark
+    would infer ``int`` for epoch seconds before 2038), and the filter prunes other runs."""
+    history = spark.read.format(fmt).load(path)
+    return history.where(F.col(column) == int(run_ts)).withColumn(column, F.col(column).cast("bigint"))
+
+
 def upsert(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``old`` whose keys ``new`` does not hold, plus all of ``new``."""
     return old.join(new.select(*keys).distinct(), keys, "left_anti").unionByName(new, allowMissingColumns=True)

@@ -94,3 +94,8 @@ def test_titles_rerun_leaves_same_table(spark, sf_odd):
     first = sorted(r.title for r in plan.refresh_titles(spark, sf_odd, out).collect())
     second = sorted(r.title for r in plan.refresh_titles(spark, sf_odd, out).collect())
     assert first == second and len(first) == len(set(first))
+
+
+def test_stamped_run_keeps_bigint_run_ts(spark, sf_small):
+    run = plan.publish_best_items(spark, sf_small, run_ts=1796000400)
+    assert dict(run.dtypes)["run_ts"] == "bigint" and {r.run_ts for r in run.collect()} == {1796000400}
