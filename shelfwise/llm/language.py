@@ -128,11 +128,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     ``und`` with score 0 stands for a null text, one without any letter, and an empty model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits))
 
     def make():
+        frozen = LanguageModel(*shared.value)
+
         def run(texts):
-            found = [shared.value.score(t) for t in texts]
+            found = [frozen.score(t) for t in texts]
             return [f[0] for f in found], [f[1] for f in found]
         return run
     return append_from_text(docs, text_col, "lang_pred string, score double", make)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,6 @@ HINTS = (b"licen", b"spdx", b"public domain", b"creativecommons", b"creative com
          b"gnu.org", b"opensource.org", b"unlicense", b"copyleft")
 
 
-@lru_cache(maxsize=1)
 def rules() -> list[tuple[bytes, tuple[int, float], str, re.Pattern]]:
     """All rules as (keyword, (priority, confidence), label, pattern), highest priority first."""
     built = []
@@ -39,7 +37,7 @@ def rules() -> list[tuple[bytes, tuple[int, float], str, re.Pattern]]:
     return [(k, p, label, re.compile(pattern)) for k, p, label, pattern in built]
 
 
-def detections(low: bytes) -> list[tuple[int, int, int, float, str]]:
+def detections(low: bytes, table: list) -> list[tuple[int, int, int, float, str]]:
     """``start, end, priority, confidence, label`` of the rule matches that stand.
 
     Rules run from the highest priority down; a match that lies inside one of a higher
@@ -49,7 +47,7 @@ def detections(low: bytes) -> list[tuple[int, int, int, float, str]]:
         return []
     present: dict[bytes, bool] = {}
     found = []
-    for keyword, (priority, confidence), label, pattern in rules():
+    for keyword, (priority, confidence), label, pattern in table:
         if keyword not in present:
             present[keyword] = keyword in low
         if present[keyword]:
@@ -85,7 +83,7 @@ def _inside(above: tuple[list[int], list[int]], start: int, end: int) -> bool:
     return i > 0 and above[1][i - 1] >= end
 
 
-def scan_text(text: bytes | None) -> dict:
+def scan_text(text: bytes | None, table: list) -> dict:
     """Words, phrase places (word positions) and rule detections (byte positions) of one text."""
     low = (text or b"").lower()
     words = low.translate(WORD_BYTES).split()
@@ -100,7 +98,7 @@ def scan_text(text: bytes | None) -> dict:
             places.append((word, label))
             seen = at
             at = joined.find(needle, at + 1)
-    return {"n_words": len(words), "places": places, "detections": detections(low)}
+    return {"n_words": len(words), "places": places, "detections": detections(low, table)}
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,8 +109,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts as empty and has neither.
     """
     def make():
+        table = rules()
+
         def run(texts):
-            scans = [scan_text(t) for t in texts]
+            scans = [scan_text(t, table) for t in texts]
             return [[s["n_words"] for s in scans],
                     [[{"word": w, "label": n} for w, n in s["places"]] for s in scans],
                     [[dict(zip(("start", "end", "priority", "confidence", "label"), d)) for d in s["detections"]]

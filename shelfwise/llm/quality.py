@@ -118,7 +118,7 @@ def fit_mcd(rows: DataFrame, keys: list[str], spread: dict[str, float], share: f
     return settle(groups.join(typical, keys).withColumn("scale", F.greatest(F.col("middle") / expected, F.lit(1.0))))
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-9, least_rows: int = 30, **columns) -> DataFrame:
+def judge_quality(docs: DataFrame, tail: float = 1e-13, least_rows: int = 30, **columns) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for every document.
 
     A text fails the base rules with fewer than 50 words, or with more than half of its words in repeated

@@ -14,6 +14,7 @@ LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 UPPER = bytes(range(65, 91))
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SHAPES = 4
+CHANCE = 25  # chi-squared that a word reaches by chance once in about two million
 
 
 def read_text(text: bytes | None) -> tuple[set[bytes], list[float]]:
@@ -100,8 +101,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
                          .where("n >= 5"))
         for y, positive in zip(ys, size[1:]):
             share = positive / size[0]
-            gain = (F.col(y) - F.col("n") * share) ** 2 / (F.col("n") * (size[0] - F.col("n") + 1))
-            for row in by_word.orderBy(gain.desc(), "word").limit(words_per_category).select("word").collect():
+            expected = F.col("n") * share
+            gain = (F.col(y) - expected) ** 2 / (expected * (1 - share) * (1 - F.col("n") / (size[0] + 1)) + 1e-9)
+            for row in by_word.where(gain > CHANCE).orderBy(gain.desc(), "word").limit(words_per_category).select("word").collect():
                 words.setdefault(bytes(row[0]), len(words))
     chain = ToxicityChain(list(categories), words, [])
     known = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<binary>")
