@@ -118,9 +118,9 @@ def shared_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 
 
 def snippets_to_compare(least: int, bucket_bits: int):
-    """Task function: the text around shared anchors; equal snippets of a batch share one row."""
+    """Task function: the text around shared anchors; equal snippets of a few texts share one row."""
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
             where: dict[tuple[int, bytes], list[int]] = {}
             docs, marks, starts = [], [], []
             for doc_id, text, shared in zip(*[c.to_pylist() if i < 2 else c for i, c in enumerate(batch.columns)]):
@@ -259,7 +259,7 @@ def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
     if least < 2 * ANCHOR:
         raise ValueError(f"repeats are at least {2 * ANCHOR} bytes long")
     width = shuffle_width(docs.sparkSession)
-    bits = max(4, (2 * width - 1).bit_length())
+    bits = max(8, (8 * width - 1).bit_length())  # several small buckets to a task
     rows = ids_and_text(docs, id_col, text_col).select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     digests = settle(rows.where("doc_id is not null").select(
