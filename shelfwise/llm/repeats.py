@@ -53,12 +53,21 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def snippets(text: bytes, least: int, bucket_bits: int):
-    """``(anchor, start, end)`` arrays, in blocks: runs of windows that name the same anchor."""
+    """``(anchor, start, end)`` arrays, in blocks: runs of windows that name the same anchor.
+
+    One anchor serves at most as many windows as it has places in them; in text that repeats itself, equal
+    anchors follow each other, and their run is cut into pieces of that length.
+    """
+    places = least - ANCHOR + 1
     with np.errstate(over="ignore"):
         for lo in range(0, len(text) - least + 1, STEP):
             data = np.frombuffer(text, np.uint8, min(STEP + least - 1, len(text) - lo), lo)
-            low = window_minima(anchor_hashes(data), least - ANCHOR + 1)
+            low = window_minima(anchor_hashes(data), places)
             start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+            run = np.diff(np.append(start, len(low)))
+            cuts = -(-run // places)
+            within = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            start = np.repeat(start, cuts) + within * places
             end = np.append(start[1:], len(low)) + least - 1
             anchor = low[start]
             anchor = ((anchor >> np.uint64(64 - bucket_bits)) << np.uint64(40)) | (anchor & np.uint64(LOW))
