@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm.rows import documents, ids_and_text, settle, shuffle_width
+from shelfwise.llm.rows import documents, ids_and_text, in_slices, settle, shuffle_width
 
 ANCHOR = 20            # bytes of an anchor
 STEP = 1 << 20         # windows looked at together
@@ -90,7 +90,7 @@ def unpack(data: bytes, width: int) -> np.ndarray:
 def anchors_by_bucket(least: int, bucket_bits: int):
     """Task function: all anchors of a batch of texts, as one packed row per bucket."""
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 3000):
             anchors, ids = [], []
             for doc_id, skip, text in zip(*[c.to_pylist() for c in batch.columns]):
                 if not skip and text is not None and len(text) >= least:
@@ -129,7 +129,7 @@ def shared_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 def snippets_to_compare(least: int, bucket_bits: int):
     """Task function: the text around shared anchors; equal snippets of a few texts share one row."""
     def run(batches):
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+        for batch in in_slices(batches):
             where: dict[tuple[int, bytes], list[int]] = {}
             docs, marks, starts = [], [], []
             for doc_id, text, shared in zip(*[c.to_pylist() if i < 2 else c for i, c in enumerate(batch.columns)]):
@@ -292,7 +292,7 @@ def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
              .groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans")))
 
     def remove(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for text, copied, spans in zip(*[c.to_pylist() for c in batch.columns[1:]]):
                 mark = zlib.crc32(text) if spans else 0

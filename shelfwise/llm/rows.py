@@ -29,6 +29,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that only few texts are Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[], Callable]) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed from each whole text as UTF-8 bytes.
 
@@ -47,13 +54,11 @@ def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            if batch.num_rows:
-                columns = compute(batch.column(n).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    batch.columns[:n] + [c if isinstance(c, pa.Array) else pa.array(c, t)
-                                         for c, t in zip(columns, types)],
-                    names=kept + fields.names)
+        for batch in in_slices(batches):
+            columns = compute(batch.column(n).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                batch.columns[:n] + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)],
+                names=kept + fields.names)
 
     from pyspark.sql.pandas.types import to_arrow_type
     types = [to_arrow_type(f.dataType) for f in fields.fields]
