@@ -227,17 +227,19 @@ def covered_spans(least: int):
             first = np.minimum.reduceat(owner[text[member]], np.cumsum(size) - size)
             found.append((text[member], offset[member], np.repeat(groups[:, 2], size), np.repeat(first, size)))
         text, offset, length, first = (np.concatenate(c) for c in zip(*found))
-        times = np.diff(begin)[text]
-        spot = np.repeat(begin[text] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        later = docs[spot] > np.repeat(first, times)
-        spot, offset, length = spot[later], np.repeat(offset, times)[later], np.repeat(length, times)[later]
-        # Spans of one occurrence overlap, as each is longer than half of any snippet.
-        order = np.argsort(spot, kind="stable")
-        spot, offset, length = spot[order], offset[order], length[order]
-        heads = np.flatnonzero(np.concatenate([[True], spot[1:] != spot[:-1]])) if len(spot) else np.array([], np.int64)
-        low = np.minimum.reduceat(offset, heads) if len(heads) else offset
-        high = np.maximum.reduceat(offset + length, heads) if len(heads) else offset
-        spot = spot[heads]
+        # By snippet and first document: the span that repeats of documents up to that one cover. Spans of one
+        # snippet overlap, as each is longer than half of it, so the lowest start and highest end say it all.
+        order = np.lexsort((first, text))
+        text, offset, length, first = text[order], offset[order], length[order], first[order]
+        base = text * (2 * least)
+        low = np.minimum.accumulate(offset - base) + base
+        high = np.maximum.accumulate(offset + length + base) - base
+        ranks = np.unique(np.concatenate([first, docs]))
+        place = lambda number, doc: number * len(ranks) + np.searchsorted(ranks, doc)
+        last = np.searchsorted(place(text, first), place(snippet, docs)) - 1  # of smaller documents
+        later = (last >= 0) & (text[last] == snippet)
+        spot, last = np.flatnonzero(later), last[later]
+        low, high = low[last], high[last]
         return pa.table({"doc_id": docs[spot], "mark": marks[spot], "start": starts[spot] + low, "end": starts[spot] + high})
     return run
 
