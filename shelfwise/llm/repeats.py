@@ -70,7 +70,9 @@ def snippets(text: bytes, least: int, bucket_bits: int):
             start = np.repeat(start, cuts) + within * places
             end = np.append(start[1:], len(low)) + least - 1
             anchor = low[start]
-            anchor = ((anchor >> np.uint64(64 - bucket_bits)) << np.uint64(40)) | (anchor & np.uint64(LOW))
+            # The low bits pick the bucket: as a minimum, an anchor's high bits are mostly zero.
+            bucket = anchor & np.uint64((1 << bucket_bits) - 1)
+            anchor = (bucket << np.uint64(40)) | ((anchor >> np.uint64(bucket_bits)) & np.uint64(LOW))
             yield anchor.astype(np.int64), start + lo, end + lo
 
 
