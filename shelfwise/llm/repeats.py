@@ -272,7 +272,7 @@ def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
     if least < 2 * ANCHOR:
         raise ValueError(f"repeats are at least {2 * ANCHOR} bytes long")
     width = shuffle_width(docs.sparkSession)
-    bits = max(8, (8 * width - 1).bit_length())  # several small buckets to a task
+    bits = max(8, (2 * width - 1).bit_length())  # small buckets, two or more to a task
     rows = ids_and_text(docs, id_col, text_col).select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     digests = settle(rows.where("doc_id is not null").select(
