@@ -123,7 +123,8 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     return LanguageModel(languages, bits)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                       keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` of every whole text.
 
     ``und`` with score 0 stands for a null text, one without any letter, and an empty model.
@@ -137,7 +138,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             found = [frozen.score(t) for t in texts]
             return [f[0] for f in found], [f[1] for f in found]
         return run
-    return append_from_text(docs, text_col, "lang_pred string, score double", make)
+    return append_from_text(docs, text_col, "lang_pred string, score double", make, keep_text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -150,4 +151,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     marked = ids_and_text(docs).withColumn("held_out", held_out(F.col("doc_id")))
-    return identify_languages(marked, model).drop("text")
+    return identify_languages(marked, model, keep_text=False)

@@ -122,7 +122,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return append_from_text(
         ids_and_text(docs, id_col, text_col), "text",
         "n_words bigint, places array<struct<word:bigint,label:string>>, "
-        "detections array<struct<start:bigint,end:bigint,priority:int,confidence:double,label:string>>", make).drop("text")
+        "detections array<struct<start:bigint,end:bigint,priority:int,confidence:double,label:string>>", make, keep_text=False)
 
 
 def license_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -72,8 +72,8 @@ def mark_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col:
             return value - (1 << 64) if value >> 63 else value
         return lambda texts: [[signed(t) for t in texts]]
 
-    prints = settle(append_from_text(ids_and_text(docs, id_col, text_col), "text", "print bigint", make)
-                    .select("doc_id", "print"))
+    prints = settle(append_from_text(ids_and_text(docs, id_col, text_col), "text", "print bigint", make,
+                                     keep_text=False))
     nodes = settle(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(link_fingerprints(nodes, max_bits))
     rooted = settle(nodes.join(roots.withColumnRenamed("node", "print"), "print", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from shelfwise.llm.rows import append_from_text, documents, ids_and_text
 
 MARK = "▁"     # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class PieceCodec:
@@ -48,7 +49,8 @@ class PieceCodec:
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.reference = SentencePieceProcessor(model_proto=model)
         self.mark_id = self.reference.piece_to_id(MARK)
-        self.known: dict[str, tuple[bytes, bool, bool]] = {}
+        self.known: dict[str, bytes] = {}
+        self.odd: dict[str, tuple[bool, bool]] = {}  # words on which the libraries or the decoding differ
 
     @staticmethod
     def merges(pieces) -> list[tuple[str, str]]:
@@ -83,23 +85,27 @@ class PieceCodec:
         plain = [w[1:] if self.prefix else w for w in words]
         expected = self.reference.encode(plain, num_threads=1) if not self.squeeze else \
             [self.reference.encode(w.strip(" ")) for w in words]
-        for word, ids, back, want in zip(words, encoded, decoded, expected):
-            same = ids == (want or [self.mark_id])
-            self.known[word] = np.array(ids if same else want, np.int32).tobytes(), same, back == word
+        expected = [want or [self.mark_id] for want in expected]
+        if encoded != expected or decoded != words:
+            for word, ids, back, want in zip(words, encoded, decoded, expected):
+                if ids != want or back != word:
+                    self.odd[word] = ids == want, back == word
+        self.known.update(zip(words, [array("i", ids).tobytes() for ids in expected]))
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """Per text: its ids as 32-bit integers, whether both libraries agree, and whether the ids decode
         to the normalised text."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.odd.clear()
         split = [self.words(self.normalise(t)) for t in texts]
-        fresh = list({w for words in split for w in words if w not in self.known})
+        fresh = list(set().union(*split) - self.known.keys())
         if fresh:
             self.learn(fresh)
-        known, out = self.known, []
+        out = []
         for words in split:
-            found = [known[w] for w in words]
-            out.append((b"".join([f[0] for f in found]), all(f[1] for f in found), all(f[2] for f in found)))
+            odd = [self.odd[w] for w in self.odd.keys() & set(words)] if self.odd else []
+            out.append((b"".join(map(self.known.__getitem__, words)), all(o[0] for o in odd), all(o[1] for o in odd)))
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -130,8 +136,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
         def run(texts):
             rows = []
-            for lo in range(0, len(texts), 1000):
-                rows += codec.encode([(t or b"").decode("utf-8", "replace") for t in texts[lo:lo + 1000]])
+            for lo in range(0, len(texts), 500):
+                rows += codec.encode([(t or b"").decode("utf-8", "replace") for t in texts[lo:lo + 500]])
             sizes = np.fromiter((len(r[0]) // 4 for r in rows), np.int64, len(rows))
             starts = np.concatenate([[0], np.cumsum(sizes)])
             ids = pa.array(np.frombuffer(b"".join([r[0] for r in rows]), np.int32))
@@ -139,7 +145,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
                     [r[1] for r in rows], [r[2] for r in rows]]
         return run
     return append_from_text(ids_and_text(docs, id_col, text_col), "text",
-                            "ids array<int>, n_ids bigint, agrees boolean, decodes boolean", make).drop("text")
+                            "ids array<int>, n_ids bigint, agrees boolean, decodes boolean", make, keep_text=False)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

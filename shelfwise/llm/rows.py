@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfwise.session import checkpoint_root
@@ -36,33 +37,32 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
             yield batch.slice(at, rows)
 
 
-def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[], Callable]) -> DataFrame:
+def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[], Callable],
+                     keep_text: bool = True) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed from each whole text as UTF-8 bytes.
 
     ``make`` runs once per task and returns a function from a list of texts (``bytes`` or
     ``None``) to one list or Arrow array per added column. Existing columns of the same names
-    are replaced; all others pass through untouched.
+    are replaced; all others pass through untouched, the text itself only with ``keep_text``.
     """
     fields = StructType.fromDDL(added)
-    kept = [c for c in df.columns if c not in fields.names]
-    schema = StructType([df.schema[c] for c in kept] + fields.fields)
-    inner = "text_as_bytes_"
-    while inner in df.columns:
-        inner += "_"
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("binary").alias(inner))
+    types = [to_arrow_type(f.dataType) for f in fields.fields]
+    kept = [c for c in df.columns if c not in fields.names and c != text_col]
+    names = kept + ([text_col] if keep_text else []) + fields.names
+    schema = StructType([df.schema[c] for c in names[:-len(types)]] + fields.fields)
     n = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in in_slices(batches):
-            columns = compute(batch.column(n).to_pylist())
+            columns = compute(batch.column(n).cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:n] + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)],
-                names=kept + fields.names)
+                batch.columns[:n + keep_text]
+                + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    types = [to_arrow_type(f.dataType) for f in fields.fields]
-    return source.mapInArrow(run, schema)
+    done = df.select(*[f"`{c}`" for c in kept + [text_col]]).mapInArrow(run, schema)
+    order = [c for c in df.columns if c in names[:-len(types)]] + fields.names
+    return done.select(*[f"`{c}`" for c in order])
 
 
 def ids_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -158,7 +158,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return lambda texts: [[[dict(zip(("start", "end", "kind"), s)) for s in in_characters(t, find_secrets(t))]
                                for t in texts]]
     return append_from_text(ids_and_text(docs, id_col, text_col), "text",
-                            "secrets array<struct<start:bigint,end:bigint,kind:string>>", make).drop("text")
+                            "secrets array<struct<start:bigint,end:bigint,kind:string>>", make, keep_text=False)
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

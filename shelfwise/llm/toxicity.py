@@ -92,7 +92,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
 
     # The labels were cut to max_rows, which bounds the broadcast.
     texts = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "label_id")
-    seen = settle(append_from_text(texts, "text", "words array<binary>, shape array<double>", make).drop("text"))
+    seen = settle(append_from_text(texts, "text", "words array<binary>, shape array<double>", make,
+                                   keep_text=False))
     size = seen.agg(F.count(F.lit(1)), *[F.sum(y) for y in ys]).first()
     words: dict[bytes, int] = {}
     if size[0]:
@@ -129,7 +130,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "category_scores",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with one probability per category of the chain, in order, from every whole text."""
     def make():
         def run(texts):
@@ -138,7 +139,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "categor
                 out += chain.score(chain.features([read_text(t) for t in texts[lo:lo + 512]])).tolist()
             return [out]
         return run
-    return append_from_text(docs, text_col, f"{column} array<double>", make)
+    return append_from_text(docs, text_col, f"{column} array<double>", make, keep_text)
 
 
 def label_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -155,16 +156,14 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     column = "category_scores"
     while column in docs.columns:
         column += "_"
-    names = [f"`{c}`" for c in docs.columns]
-    packed = docs.select(F.struct(*names).alias("row"), F.col("text"))
-    return score_toxicity(packed, chain, column).where(F.element_at(column, -1) < threshold).select("row.*")
+    return score_toxicity(docs, chain, column).where(F.element_at(column, -1) < threshold).drop(column)
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the chain's probabilities, and whether the document is toxic."""
     docs = documents(spark, root)
     chain = learn_stored_labels(spark, root, docs)
-    return score_toxicity(docs.select("doc_id", "text"), chain).select(
+    return score_toxicity(docs.select("doc_id", "text"), chain, keep_text=False).select(
         "doc_id", (F.element_at("category_scores", 2) >= 0.5).alias("toxic"),
         F.element_at("category_scores", 2).alias("toxic_score"),
         F.element_at("category_scores", 1).alias("low_quality_score"))
