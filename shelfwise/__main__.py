@@ -34,7 +34,6 @@ JOBS = {
     "corated_pairs": similarity.corated_pairs, "cosine_similarity": similarity.cosine_similarity,
     "adjusted_cosine_similarity": similarity.adjusted_cosine_similarity,
     "pearson_similarity": similarity.pearson_similarity, "build_similarity_table": similarity.build_similarity_table,
-    "approx_similar_items": similarity.approx_similar_items,
     "als_train": recommendations.als_train, "publish_als_recommendations": recommendations.publish_als_recommendations,
     "recommend_from_saved_model": recommendations.recommend_from_saved_model,
     # Encoding

@@ -42,3 +42,8 @@ def strip_space(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the text is empty after stripping white space (null for null)."""
     return strip_space(c) == ""
+
+
+def as_number(text: Column) -> Column:
+    """A decimal number written out in ``text`` as a double; null for anything else, such as ``NaN`` or ``0.5d``."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"), text.try_cast("double"))

@@ -14,7 +14,7 @@ from shelfwise.operators.numbering import number_rows
 
 # An email: no white space, exactly one '@', a non-empty local part, and a domain of
 # non-empty dot-separated labels with at least one dot.
-EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$"
+EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+\z"
 NAME_MIN, NAME_MAX = 4, 25
 MIN_TEXT = 4
 

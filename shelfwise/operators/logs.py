@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfwise.functions.jsontext import lower_control_escapes, message_envelope
+from shelfwise.functions.text import as_number
 from shelfwise.functions.urls import percent_decode
 from shelfwise.functions.web import (bare_host, client_ip, logged_path, query_params, route, seconds_between,
                                      sorted_map, utc_date)
@@ -162,7 +163,7 @@ def parse_request_log_messages(log_records: DataFrame) -> DataFrame:
     return rows.select(
         "record_no",
         field(1).alias("method"), field(2).alias("path"),
-        field(3).try_cast("int").alias("status"), field(4).try_cast("double").alias("duration"),
+        field(3).try_cast("int").alias("status"), as_number(field(4)).alias("duration"),
         field(5).try_cast("bigint").alias("time"), field(6).alias("ip"), field(7).alias("host"),
         field(8).alias("params"),
         F.when(with_id, F.regexp_extract(msg, LINE_WITH_ID_PATTERN, 9)).alias("request_id"),

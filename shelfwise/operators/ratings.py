@@ -71,11 +71,13 @@ GROUP BY item_id
 """
 
 
-def approx_item_reviewers(reviews: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact review rows and a HyperLogLog++ estimate of distinct reviewers per item."""
+def approx_item_reviewers(reviews: DataFrame, precision: int = 12) -> DataFrame:
+    """Exact review rows and a HyperLogLog estimate of distinct reviewers per item.
+
+    The sketch stays a short list for items with few reviewers, and is exact there."""
     return reviews.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("review_count"),
-        F.greatest(F.lit(1).cast("bigint"), F.approx_count_distinct("user_id", relative_sd)).alias("reviewers"),
+        F.greatest(F.lit(1).cast("bigint"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision))).alias("reviewers"),
     )
 
 

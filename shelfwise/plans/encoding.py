@@ -36,16 +36,15 @@ def encode_ids(spark: SparkSession, root: str, output_root: str | None = None) -
 
 
 def extend_user_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Extended reviewer dictionary, written to ``output`` (a fresh folder under the checkpoint
-    root when none is given)."""
+    """Extended reviewer dictionary. It is written to ``output``/user_index.parquet, and the reviews with their
+    missing user_idx filled from it to ``output``/reviews.parquet (a fresh folder under the checkpoint root when
+    none is given)."""
     output = output_or_scratch(spark, output, "user-dictionary")
-    write_replace(enc.extend_user_dictionary(scan_table(spark, root, "reviews")), output)
-    return spark.read.parquet(output)
-
-
-def fill_user_ids(spark: SparkSession, root: str, dictionary_path: str) -> DataFrame:
-    """Reviews whose missing user_idx is filled from a written dictionary."""
-    return enc.apply_user_dictionary(scan_table(spark, root, "reviews"), spark.read.parquet(dictionary_path))
+    reviews = scan_table(spark, root, "reviews")
+    index = write_replace(enc.extend_user_dictionary(reviews), os.path.join(output, "user_index.parquet"))
+    dictionary = spark.read.parquet(index)
+    write_replace(enc.apply_user_dictionary(reviews, dictionary), os.path.join(output, "reviews.parquet"))
+    return dictionary
 
 
 def extend_item_dictionary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

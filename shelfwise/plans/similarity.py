@@ -41,8 +41,3 @@ def build_similarity_table(spark: SparkSession, root: str, method: str = "cosine
     output = output_or_scratch(spark, output, "item-similarity")
     write_replace(table, output)
     return spark.read.parquet(output)
-
-
-def approx_similar_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Approximate top-``k`` cosine neighbours per item, with exact scores."""
-    return sim.approx_similar_items(unique_ratings(scan_table(spark, root, "reviews")), k)

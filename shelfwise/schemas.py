@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType, StringType,
+    ArrayType, DoubleType, IntegerType, LongType, MapType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -94,6 +94,3 @@ TABLES: dict[str, StructType] = {
     "best_snapshots": BEST_SNAPSHOTS,
     "item_neighbors": ITEM_NEIGHBORS,
 }
-
-ERRORS = ArrayType(StringType())
-FLAG = BooleanType()

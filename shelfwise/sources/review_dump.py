@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from shelfwise.functions.text import as_number
+
 DUMP_FIELDS = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary",
                "unixReviewTime"]
 CORRUPT = "_corrupt"
@@ -19,6 +21,9 @@ DUMP_SCHEMA = StructType([StructField(f, StringType(), True) for f in DUMP_FIELD
                          + [StructField(CORRUPT, StringType(), True)])
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
 
+# Inside brackets a line is a list of one object only if nothing follows the object.
+ONE_OBJECT = ArrayType(StructType([StructField("reviewerID", StringType(), True)]))
+
 REVIEW_ROW_COLUMNS = ["line_id", "user_id", "item_id", "user_name", "helpful", "review_text", "summary",
                       "rating", "reviewed_at"]
 
@@ -33,14 +38,14 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("line_id", "file_name", "line", j.alias("j"))
     ok = (F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
           & F.col("j.reviewerID").isNotNull() & F.col("j.asin").isNotNull()
-          & F.col("line").rlike(r"\}\s*\z"))
+          & (F.size(F.from_json(F.concat(F.lit("["), "line", F.lit("]")), ONE_OBJECT, {"allowSingleQuotes": "true"})) == 1))
     helpful = F.transform(F.from_json(F.col("j.helpful"), ArrayType(StringType())), lambda x: x.try_cast("int"))
     return parsed.select(
         "line_id", "file_name", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
         F.col("j.reviewerID").alias("user_id"), F.col("j.asin").alias("item_id"),
         F.col("j.reviewerName").alias("user_name"), helpful.alias("helpful"),
         F.col("j.reviewText").alias("review_text"), F.col("j.summary").alias("summary"),
-        F.col("j.overall").try_cast("double").alias("rating"),
+        as_number(F.col("j.overall")).alias("rating"),
         _epoch_seconds(F.col("j.unixReviewTime")).alias("reviewed_at"),
     )
 

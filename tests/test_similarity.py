@@ -60,20 +60,3 @@ def test_blocking_does_not_change_sums(spark, sf_small):
     joined = a.join(b, ["item_id", "other_item_id"], "full_outer")
     assert joined.where(F.col("d1").isNull() | F.col("dot").isNull() |
                         (F.abs(F.col("d1") - F.col("dot")) > 1e-9) | (F.col("c1") != F.col("common_raters"))).count() == 0
-
-
-@pytest.mark.parametrize("per_user", [20, 100])
-def test_approx_similar_recall_and_exact_scores(spark, sf_mid, per_user):
-    from shelfwise.operators.ratings import unique_ratings
-    r = unique_ratings(spark.read.parquet(f"{sf_mid}/reviews.parquet"))
-    exact = {(x.item_id, x.other_item_id): x.similarity for x in sim.item_similarity(r).collect()}
-    approx = sim.approx_similar_items(r, per_user=per_user).collect()
-    for x in approx:
-        e = exact[(x.item_id, x.other_item_id)]
-        assert e != 0 and abs(x.similarity - e) <= 1e-9 * max(1.0, abs(e))
-    top = {}
-    for (a, b), v in exact.items():
-        top.setdefault(a, []).append((-v, b))
-    truth = {(a, b) for a, lst in top.items() for _, b in sorted(lst)[:10]}
-    got = {(x.item_id, x.other_item_id) for x in approx}
-    assert len(truth & got) >= 0.9 * len(truth)
