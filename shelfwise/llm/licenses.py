@@ -11,6 +11,8 @@ from shelfwise.llm.rows import append_from_text, documents, ids_and_text
 
 WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+ONE_LINE = bytes(32 if b in b"\t\n\r" else b for b in range(256))
+
 # How each rule kind wraps a license's own pattern: (priority, confidence, text before, text after).
 TAG, LINK, GRANT, NAME = (4, 1.0), (3, 0.95), (2, 0.9), (1, 0.7)
 GRANT_BEFORE = (rb"(?:licen[sc]ed|released|distributed|available|published|covered|provided|redistribute it)"
@@ -45,6 +47,7 @@ def detections(low: bytes, table: list) -> list[tuple[int, int, int, float, str]
     """
     if not any(h in low for h in HINTS):
         return []
+    low = low.translate(ONE_LINE)
     present: dict[bytes, bool] = {}
     found = []
     for keyword, (priority, confidence), label, pattern in table:
