@@ -15,7 +15,7 @@ def refresh_titles(spark: SparkSession, root: str, output: str | None = None) ->
     """Distinct catalog titles, replacing the stored titles table at ``output`` (a fresh
     folder under the checkpoint root when none is given); returns the table as written."""
     output = output_or_scratch(spark, output, "titles")
-    write_replace(cat.distinct_titles(scan_table(spark, root, "products")), output)
+    write_replace(cat.distinct_titles(scan_table(spark, root, "products")), output, root=root)
     return spark.read.parquet(output)
 
 

@@ -19,8 +19,8 @@ def load_review_dump(spark: SparkSession, root: str, output_root: str | None = N
     under the checkpoint root when none is given); a rerun replaces both."""
     good, bad = parse_dump(scan_table(spark, root, "review_lines"))
     output_root = output_or_scratch(spark, output_root, "review-dump")
-    write_replace(good, os.path.join(output_root, "reviews.parquet"))
-    write_replace(bad, os.path.join(output_root, "quarantine.parquet"))
+    write_replace(good, os.path.join(output_root, "reviews.parquet"), root=root)
+    write_replace(bad, os.path.join(output_root, "quarantine.parquet"), root=root)
     return spark.read.parquet(os.path.join(output_root, "reviews.parquet"))
 
 
@@ -47,9 +47,10 @@ def enrich_new_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def register_users(spark: SparkSession, root: str, members_output: str | None = None,
                    rejects_output: str | None = None) -> DataFrame:
-    """New members from the sign-up batch. The members table plus the new rows is written to
-    ``members_output`` (never over the source) and rejected sign-ups with their reasons to
-    ``rejects_output``; fresh folders under the checkpoint root are used when none are given.
+    """New members from the sign-up batch. They are appended to the folder ``members_output`` and
+    rejected sign-ups with their reasons written to ``rejects_output``; fresh folders under the
+    checkpoint root are used when none are given. With ``added_path(root, "members")`` as
+    ``members_output`` they are members from then on, so a second run adds none.
     Returns the new member rows as written."""
     signups, members = scan_table(spark, root, "signups"), scan_table(spark, root, "members")
     new = intake.register_users(signups, members)
@@ -59,6 +60,6 @@ def register_users(spark: SparkSession, root: str, members_output: str | None =
     new_output = os.path.join(base, "new_members.parquet")
     write_replace(new, new_output)
     new = spark.read.parquet(new_output)
-    write_replace(intake.signup_outcomes(signups, members).where("not accepted"), rejects_output)
-    write_replace(members.unionByName(new.drop("signup_id")), members_output)
+    write_replace(intake.signup_outcomes(signups, members).where("not accepted"), rejects_output, root=root)
+    new.drop("signup_id").write.mode("append").parquet(members_output)
     return new

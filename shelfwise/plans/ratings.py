@@ -34,7 +34,7 @@ def dedupe_reviews(spark: SparkSession, root: str, output: str | None = None) ->
     """One review per (user, item), the first written, written to ``output`` (never the reviews
     table itself; a fresh folder under the checkpoint root when none is given)."""
     output = output_or_scratch(spark, output, "deduped-reviews")
-    write_replace(op.dedupe_reviews(scan_table(spark, root, "reviews")), output)
+    write_replace(op.dedupe_reviews(scan_table(spark, root, "reviews")), output, root=root)
     return spark.read.parquet(output)
 
 

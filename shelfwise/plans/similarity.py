@@ -39,5 +39,5 @@ def build_similarity_table(spark: SparkSession, root: str, method: str = "cosine
     sim.check_method(method)
     table = sim.similarity_table(scan_table(spark, root, "reviews"), method, k)
     output = output_or_scratch(spark, output, "item-similarity")
-    write_replace(table, output)
+    write_replace(table, output, root=root)
     return spark.read.parquet(output)

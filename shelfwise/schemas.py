@@ -80,7 +80,16 @@ ITEM_NEIGHBORS = _s(
     ("rank", IntegerType()),
 )
 
+PAGE_VISITS = _s(
+    ("visit_no", LongType()), ("session_id", StringType()), ("user_id", StringType()), ("path", StringType()),
+    ("referrer", StringType()), ("status", IntegerType()), ("visited_at", TimestampType()),
+)
+
+# Stored tables that jobs compute from the others and may replace.
+DERIVED = {"rec_snapshots", "best_snapshots", "item_neighbors"}
+
 TABLES: dict[str, StructType] = {
+    "page_visits": PAGE_VISITS,
     "products": PRODUCTS,
     "reviews": REVIEWS,
     "members": MEMBERS,

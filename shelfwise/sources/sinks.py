@@ -1,44 +1,49 @@
-"""Idempotent writers for derived tables.
+"""Idempotent writers.
 
 * ``write_replace`` replaces a derived table, so rerunning a job leaves the same table.
 * ``write_snapshot`` appends one stamped run into a ``run_ts``-partitioned history with
   dynamic partition overwrite: a retried run replaces its own partition, never duplicates it.
 * ``write_upsert`` rewrites a table with changed rows swapped in, into a *new* location;
   overwriting a Parquet path the same plan reads would destroy the input.
+* ``swap_in`` gives stored tables new content that may be computed from the old.
 """
 
 from __future__ import annotations
 
-import os
 import time
+import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shelfwise.schemas import DERIVED, TABLES
+from shelfwise.sources.tables import ADDED, added_path, full_path, move, path_exists, table_path
 
-def _same_path(a: str, b: str) -> bool:
-    strip = lambda p: os.path.normpath(p.replace("file:", "")).rstrip("/")
-    return strip(a) == strip(b)
 
+def refuse_own_input(df: DataFrame, path: str, root: str | None = None) -> None:
+    """Raise if writing to ``path`` would destroy what ``df`` reads, or a source table below ``root``.
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
-
-
-def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise if ``path`` is, or contains, a file the plan of ``df`` reads."""
-    target = os.path.normpath(path.replace("file:", "")).rstrip("/")
-    for f in _input_paths(df):
-        src = os.path.normpath(f.replace("file:", ""))
-        if _same_path(src, target) or src.startswith(target + os.sep):
+    The source tables are known by name, so they are safe even from a plan whose link to them a
+    checkpoint has cut.
+    """
+    spark = df.sparkSession
+    target = full_path(spark, path)
+    sources = [full_path(spark, table_path(root, name)) for name in TABLES if name not in DERIVED] if root else []
+    if any(s == target or s.startswith(target + "/") for s in sources):
+        raise ValueError(f"refusing to overwrite {path}: it is a source table")
+    if not path_exists(spark, path):
+        return
+    for source in df.inputFiles():
+        source = unquote(source).replace("file:///", "file:/")
+        if source == target or source.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")
 
 
-def write_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``path`` with ``df``; refuses when ``df`` reads ``path`` itself."""
-    refuse_own_input(df, path)
+def write_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                  root: str | None = None) -> str:
+    """Replace the table at ``path`` with ``df``; refuses when ``df`` reads ``path`` itself, or when
+    ``path`` is a source table below ``root``."""
+    refuse_own_input(df, path, root)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,6 +51,24 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return path
 
 
+def swap_in(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Give the named stored tables below ``root`` new content that may be computed from the old.
+
+    All new tables are written beside the old ones first, so a run that fails while writing changes
+    nothing. Then each old table, with the rows added to it since, is renamed to end in
+    ``.until-<run>``, and the new one takes its name. Old versions stay until someone removes them.
+    """
+    run = uuid.uuid4().hex[:12]
+    for name, df in tables.items():
+        df.write.parquet(f"{table_path(root, name)}.{run}")
+    for name in tables:
+        path = table_path(root, name)
+        if name in ADDED and path_exists(spark, added_path(root, name)):
+            move(spark, added_path(root, name), f"{added_path(root, name)}.until-{run}")
+        move(spark, path, f"{path}.until-{run}")
+        move(spark, f"{path}.{run}", path)
+
+
 def run_timestamp(now: float | None = None) -> int:
     """Whole UTC epoch seconds of a run."""
     return int(now if now is not None else time.time())

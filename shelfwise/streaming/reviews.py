@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.operators import intake
 from shelfwise.session import checkpoint_root, scratch_path
-from shelfwise.sources.tables import scan_table, stream_table
-from shelfwise.streaming.runner import BATCH_COL, path_exists, read_batches, write_batch
+from shelfwise.sources.tables import added_path, full_path, path_exists, scan_table, stream_table
+from shelfwise.streaming.runner import BATCH_COL, read_batches, write_batch
 
 
 STAT_BUCKETS = 64
@@ -40,6 +40,12 @@ def _paths(output: str) -> dict[str, str]:
             ("accepted", "rejected", "item_deltas", "hourly_deltas", "item_stats", "_checkpoint")}
 
 
+def reviews_before(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """The stored reviews without those that the stream at ``output`` itself accepted."""
+    own = full_path(spark, _paths(output)["accepted"]) == full_path(spark, added_path(root, "reviews"))
+    return scan_table(spark, root, "reviews", added=not own)
+
+
 def _bucket(c: str = "item_id") -> F.Column:
     return F.pmod(F.xxhash64(c), F.lit(STAT_BUCKETS)).cast("int")
 
@@ -54,7 +60,7 @@ def init_item_stats(spark: SparkSession, root: str, output: str) -> None:
     path = _paths(output)["item_stats"]
     if path_exists(spark, path):
         return
-    base = scan_table(spark, root, "reviews").groupBy("item_id").agg(
+    base = reviews_before(spark, root, output).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"))
     _write_buckets(base.withColumn("applied_batch", F.lit(-1).cast("bigint")).withColumn("bucket", _bucket()), path)
@@ -83,7 +89,8 @@ def apply_item_deltas(spark: SparkSession, output: str, deltas: DataFrame, batch
 def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame, batch_id: int) -> None:
     """Judge one micro-batch of posts and write its outputs."""
     p = _paths(output)
-    reviews, members, products = (scan_table(spark, root, n) for n in ("reviews", "members", "products"))
+    reviews = reviews_before(spark, root, output)
+    members, products = (scan_table(spark, root, n) for n in ("members", "products"))
     posts = intake.distinct_posts(posts)
     earlier = [t for t in (read_batches(spark, p["accepted"], before=batch_id),
                            read_batches(spark, p["rejected"], before=batch_id)) if t is not None]
@@ -127,7 +134,11 @@ def start_review_stream(spark: SparkSession, root: str, output: str, max_files_p
     return q.start()
 
 
-def run_review_stream(spark: SparkSession, root: str, output: str, max_files_per_trigger: int | None = None) -> str:
+def run_review_stream(spark: SparkSession, root: str, output: str | None = None,
+                      max_files_per_trigger: int | None = None) -> str:
+    """Handle all posts available. Without ``output`` the accepted reviews become part of the stored ones:
+    every job that scans the reviews table reads them too."""
+    output = output or os.path.dirname(added_path(root, "reviews"))
     query = start_review_stream(spark, root, output, max_files_per_trigger)
     query.awaitTermination()
     if query.exception():

@@ -1,4 +1,4 @@
-"""Shared plumbing for the streaming jobs: sinks, batch-partitioned tables, path checks."""
+"""Shared plumbing for the streaming jobs: sinks and batch-partitioned tables."""
 
 from __future__ import annotations
 
@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.ordering import desc_key, first_by
+from shelfwise.sources.tables import path_exists
 
 BATCH_COL = "batch_id"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through the Hadoop file system, so it works for any cluster store."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def start(df: DataFrame, checkpoint: str, fmt: str = "parquet", path: str | None = None,
           options: dict | None = None, output_mode: str = "append", available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["products", "reviews", "members", "review_lines", "review_posts", "signups", "http_requests",
-          "log_records", "search_queries", "rec_snapshots", "best_snapshots", "item_neighbors", "documents"]
+          "log_records", "search_queries", "rec_snapshots", "best_snapshots", "item_neighbors", "documents", "page_visits"]
 
 
 def duck(root: str):
