@@ -15,6 +15,7 @@ from shelfwise.llm.rows import append_from_text, documents, ids_and_text
 MARK = "▁"     # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 CACHED_WORDS = 100_000
+LEARNT_WORDS = 5_000  # encoded in one call: the library's results take over a kilobyte a word until they are packed
 
 
 class PieceCodec:
@@ -101,8 +102,8 @@ class PieceCodec:
             self.odd.clear()
         split = [self.words(self.normalise(t)) for t in texts]
         fresh = list(set().union(*split) - self.known.keys())
-        if fresh:
-            self.learn(fresh)
+        for lo in range(0, len(fresh), LEARNT_WORDS):
+            self.learn(fresh[lo:lo + LEARNT_WORDS])
         out = []
         for words in split:
             odd = [self.odd[w] for w in self.odd.keys() & set(words)] if self.odd else []
