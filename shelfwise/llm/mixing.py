@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shelfwise.llm.rows import documents, settle
+from shelfwise.llm.rows import broadcast_if_small, documents, settle
 
 KEY_BITS, BLOCK_BITS = 60, 12
 
@@ -82,7 +82,7 @@ def plan_mix(docs: DataFrame, max_passes: float = 2.0, entropy: float | None = N
 
     outer = settle(border(blocks, sources.select("source", "rest")))
     within = rows.withColumnRenamed("source", "s").join(
-        outer, F.col("s").eqNullSafe(F.col("source"))
+        broadcast_if_small(outer), F.col("s").eqNullSafe(F.col("source"))
         & (F.shiftright("key", KEY_BITS - BLOCK_BITS) == F.col("block"))).groupBy(
         "source", F.shiftright("key", KEY_BITS - 2 * BLOCK_BITS).alias("block")).agg(F.sum("n_tokens").alias("tokens"))
     inner = border(within, outer.select("source", "rest")).select(
@@ -97,7 +97,7 @@ def repeat_rows(rows: DataFrame, sources: DataFrame) -> DataFrame:
     ``position`` runs from 0 to 1 over the whole mix. Every pass visits the source's blocks in another
     order, and all sources advance at their own pace, so any stretch of the mix has the target weights.
     """
-    plan = sources.select(F.col("source").alias("plan_source"), "passes", "full", "cut")
+    plan = broadcast_if_small(sources.select(F.col("source").alias("plan_source"), "passes", "full", "cut"))
     readings = F.col("full") + (F.col("key") < F.col("cut")).cast("bigint")
     turned = F.when(F.col("pass") > F.col("full"), F.col("key")).otherwise(F.col("key").bitwiseXOR(
         F.shiftleft(F.pmod(F.xxhash64("pass"), F.lit(1 << BLOCK_BITS)), KEY_BITS - BLOCK_BITS)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 from array import array
@@ -14,7 +13,7 @@ from shelfwise.llm.rows import append_from_text, documents, ids_and_text
 
 MARK = "▁"     # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 100_000
+CACHED_WORDS = 300_000
 LEARNT_WORDS = 5_000  # encoded in one call: the library's results take over a kilobyte a word until they are packed
 
 
@@ -135,8 +134,6 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
         import pyarrow as pa
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         os.environ.setdefault("RAYON_NUM_THREADS", "2")
-        # Workers serve many tasks; hand back what the last one's vocabulary and words took.
-        ctypes.CDLL(None).malloc_trim(0)
         codec = PieceCodec(model)
 
         def run(texts):

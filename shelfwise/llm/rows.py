@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,6 +38,18 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[p
             yield batch.slice(at, rows)
 
 
+def hand_back_memory() -> None:
+    """Return what Python and Arrow have freed to the system: a worker stays for later tasks and keeps it otherwise."""
+    pa.default_memory_pool().release_unused()
+    ctypes.CDLL(None).malloc_trim(0)
+
+
+def broadcast_if_small(df: DataFrame, most_bytes: int = 8 << 20) -> DataFrame:
+    """``df``, an already written table, marked for broadcast if its rows take at most ``most_bytes`` as JSON."""
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
+
+
 def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[], Callable],
                      keep_text: bool = True) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed from each whole text as UTF-8 bytes.
@@ -59,6 +72,8 @@ def append_from_text(df: DataFrame, text_col: str, added: str, make: Callable[[]
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:n + keep_text]
                 + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        compute = batch = columns = None
+        hand_back_memory()
 
     done = df.select(*[f"`{c}`" for c in kept + [text_col]]).mapInArrow(run, schema)
     order = [c for c in df.columns if c in names[:-len(types)]] + fields.names
