@@ -124,16 +124,27 @@ def judge_quality(docs: DataFrame, tail: float = 1e-13, least_rows: int = 30, **
     A text fails the base rules with fewer than 50 words, or with more than half of its words in repeated
     three-word windows. Others are kept unless their vector of transformed statistics lies farther
     from the robust centre of their language and source than a share ``tail`` of regular ones would.
-    Groups with fewer than ``least_rows`` such texts are too small to judge by and are kept.
+    Where fewer than ``least_rows`` such texts share both, the centre of the whole language judges them,
+    and where the language is as small, that of all texts.
     """
     counted = settle(text_statistics(docs, **columns).withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")).withColumns(
         {x: F.expr(f"if(base_failed, null, {rule})") for x, (rule, _) in VECTOR.items()}))
+    levels = F.expr("""explode(array(struct(0 AS level, lang AS of_lang, source AS of_source),
+                                     struct(1 AS level, lang AS of_lang, '' AS of_source),
+                                     struct(2 AS level, '' AS of_lang, '' AS of_source)))""")
+    wide = counted.where("NOT base_failed").select(levels.alias("of"), *VECTOR).select("of.*", *VECTOR)
+    fitted = fit_mcd(wide, ["level", "of_lang", "of_source"], {x: s for x, (_, s) in VECTOR.items()})
+    languages = fitted.where("level = 1").select(F.col("of_lang").alias("lang"), F.col("n_rows").alias("n_lang"))
+    judges = fitted.where("level = 0").select(F.col("of_lang").alias("lang"), F.col("of_source").alias("source"), "n_rows").join(
+        languages, "lang").withColumn("level", F.when(F.col("n_rows") >= least_rows, 0).when(F.col("n_lang") >= least_rows, 1).otherwise(2))
+    judges = judges.select("lang", "source", "level", F.expr("if(level < 2, lang, '')").alias("of_lang"),
+                           F.expr("if(level < 1, source, '')").alias("of_source"))
     keys = ["lang", "source"]
-    groups = fit_mcd(counted.where("NOT base_failed").select(*keys, *VECTOR), keys, {x: s for x, (_, s) in VECTOR.items()})
+    groups = settle(judges.join(fitted.drop("n_rows", "middle"), ["level", "of_lang", "of_source"])
+                    .drop("level", "of_lang", "of_source"))
     limit = chi_squared(1 - tail, len(VECTOR))
-    small = groups.where(F.col("n_rows") >= least_rows).drop("n_rows", "middle")
-    return with_distance(counted, small, keys, list(VECTOR)).select(
+    return with_distance(counted, groups, keys, list(VECTOR)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= limit)).alias("kept"), "lang", "source", "d2")
 
