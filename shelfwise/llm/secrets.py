@@ -19,7 +19,13 @@ CODE_RUN = bytes(120 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrs
                  for b in range(256))
 # A signed token: three base64url parts, the first of which starts as '{"' does.
 TOKEN = re.compile(rb"(?<![\w-])eyJ([\w-]+)\.([\w-]+)\.([\w-]+)", re.ASCII)
-ARMOUR = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Line breaks may be written as \n, as in JSON, and header lines may stand before the key.
+ARMOUR = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[rn])*[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*)"
+                    rb"((?:[A-Za-z0-9+/=\s]|\\+[rn])+)-----END \1-----")
+BREAK = re.compile(rb"\\+[rn]")
+PART = re.compile(rb"[^=]+=*")  # '=' ends a name or a key and stands in neither
+# Where an encoded key can start: first, or behind a name or prefix.
+KEY_START = re.compile(rb"(?:^|(?<=[-_/+]))(?=M|b3BlbnNzaC1rZXktdjEA|30)")
 SSH_MAGIC = b"openssh-key-v1\0"
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
@@ -91,6 +97,33 @@ def decode_base64(text: bytes) -> bytes | None:
         return None
 
 
+def fills(head: bytes | None, size: int) -> bool:
+    """Whether a DER sequence that starts with ``head`` is ``size`` bytes long."""
+    if not head or len(head) < 6 or head[0] != 0x30:
+        return False
+    n = head[1] & 0x7F if head[1] & 0x80 else 0
+    return n <= 4 and 2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1]) == size
+
+
+def bare_key(part: bytes) -> tuple[int, str] | None:
+    """Offset and kind of the private key in base64 or hex that ends ``part``.
+
+    The length in its first bytes must fit before a candidate is decoded whole.
+    """
+    part = part.rstrip(b"-=_")
+    for m in KEY_START.finditer(part):
+        at, size = m.start(), len(part) - m.start()
+        data = None
+        if part.startswith(b"b3B", at) or fills(decode_base64(part[at:at + 12]), size * 3 // 4):
+            data = decode_base64(part[at:])
+        elif part.startswith(b"30", at) and re.fullmatch(rb"[0-9a-fA-F]{12}", part[at:at + 12]) and \
+                fills(bytes.fromhex(part[at:at + 12].decode()), size // 2) and re.fullmatch(rb"(?:[0-9a-fA-F]{2})+", part[at:]):
+            data = bytes.fromhex(part[at:].decode())
+        if data and (kind := key_kind(data)):
+            return at, kind
+    return None
+
+
 def is_token_header(part: bytes) -> bool:
     data = decode_base64(part)
     try:
@@ -119,20 +152,17 @@ def find_secrets(text: bytes | None) -> list[tuple[int, int, str]]:
     if b"-----BEGIN" in text:
         for m in ARMOUR.finditer(text):
             armoured.append((m.start(), m.end()))
-            data = decode_base64(m[2])
-            if data and (kind := key_kind(data)):
+            data = decode_base64(BREAK.sub(b"", m[3]))
+            # An encrypted body shows no structure but whole cipher blocks.
+            locked = b"ENCRYPTED" in m[2] and data and len(data) % 8 == 0
+            if data and (kind := "der_key" if locked else key_kind(data)):
                 found.append((m.start(), m.end(), kind))
     for s, e in runs(text.translate(CODE_RUN), 44):
         if any(a <= s < b for a, b in armoured):
             continue
-        body = text[s:e].strip(b"-=_")
-        lead = s + text[s:e].index(body) if body else s
-        data = decode_base64(body)
-        kind = key_kind(data) if data else None
-        if not kind and re.fullmatch(rb"(?:[0-9a-fA-F]{2})+", body):
-            kind = key_kind(bytes.fromhex(body.decode()))
-        if kind:
-            found.append((lead, e, kind))
+        for part in PART.finditer(text, s, e):
+            if part.end() - part.start() >= 44 and (key := bare_key(part[0])):
+                found.append((part.start() + key[0], part.end(), key[1]))
     if b"eyJ" in text:
         found += [(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if is_token_header(b"eyJ" + m[1])]
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
