@@ -3,7 +3,7 @@
 # Phrases whose words stand one after the other, and their labels.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
 
-# One license a line: label (its SPDX identifier in lower case) ; keyword that must occur ; pattern of
+# One license a line: label (its SPDX identifier in lower case) ; keyword that every match of the name holds ; pattern of
 # its name in lower-case text ; page that holds its text, or "-".
 LICENSES = r"""
 0bsd ; bsd ; (?:0bsd|zero[- ]clause bsd) license ; opensource.org/licenses/0bsd
@@ -15,27 +15,27 @@ apsl-2.0 ; apple ; apple public source licen[sc]e ; opensource.org/licenses/apsl
 artistic-1.0 ; artistic ; artistic licen[sc]e,?(?: version| v\.?)? ?1(?:\.0)? ; opensource.org/licenses/artistic-1.0
 artistic-2.0 ; artistic ; artistic licen[sc]e(?:,?(?: version| v\.?)? ?2(?:\.0)?)? ; opensource.org/licenses/artistic-2.0
 beerware ; beer ; beer-?ware licen[sc]e ; -
-bsd-2-clause ; bsd ; (?:simplified bsd|freebsd|(?:bsd )?(?:2|two)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-2-clause
-bsd-3-clause ; bsd ; (?:(?:new|revised|modified) bsd|(?:bsd )?(?:3|three)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-3-clause
-bsd-4-clause ; bsd ; (?:original bsd|(?:bsd )?(?:4|four)[- ]clause(?: bsd)?) licen[sc]e ; -
+bsd-2-clause ; licen ; (?:simplified bsd|freebsd|(?:bsd )?(?:2|two)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-2-clause
+bsd-3-clause ; licen ; (?:(?:new|revised|modified) bsd|(?:bsd )?(?:3|three)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-3-clause
+bsd-4-clause ; licen ; (?:original bsd|(?:bsd )?(?:4|four)[- ]clause(?: bsd)?) licen[sc]e ; -
 bsl-1.0 ; boost ; boost software licen[sc]e ; boost.org/license_1_0.txt
 busl-1.1 ; business ; business source licen[sc]e ; mariadb.com/bsl11
 cc0-1.0 ; cc0 ; cc0(?: 1\.0)?(?: universal)? ; creativecommons.org/publicdomain/zero/1.0
-cc-by-2.0 ; cc ; (?:cc[- ]by|creative commons attribution)[- ]2\.0 ; creativecommons.org/licenses/by/2.0
-cc-by-2.5 ; cc ; (?:cc[- ]by|creative commons attribution)[- ]2\.5 ; creativecommons.org/licenses/by/2.5
-cc-by-3.0 ; cc ; (?:cc[- ]by|creative commons attribution)[- ]3\.0 ; creativecommons.org/licenses/by/3.0
-cc-by-4.0 ; cc ; (?:cc[- ]by|creative commons attribution)[- ]4\.0 ; creativecommons.org/licenses/by/4.0
-cc-by-sa-2.0 ; cc ; cc[- ]by[- ]sa[- ]2\.0 ; creativecommons.org/licenses/by-sa/2.0
-cc-by-sa-2.5 ; cc ; cc[- ]by[- ]sa[- ]2\.5 ; creativecommons.org/licenses/by-sa/2.5
-cc-by-sa-3.0 ; cc ; cc[- ]by[- ]sa[- ]3\.0 ; creativecommons.org/licenses/by-sa/3.0
-cc-by-sa-4.0 ; cc ; cc[- ]by[- ]sa[- ]4\.0 ; creativecommons.org/licenses/by-sa/4.0
-cc-by-nc-3.0 ; cc ; cc[- ]by[- ]nc[- ]3\.0 ; creativecommons.org/licenses/by-nc/3.0
-cc-by-nc-4.0 ; cc ; cc[- ]by[- ]nc[- ]4\.0 ; creativecommons.org/licenses/by-nc/4.0
-cc-by-nd-3.0 ; cc ; cc[- ]by[- ]nd[- ]3\.0 ; creativecommons.org/licenses/by-nd/3.0
-cc-by-nd-4.0 ; cc ; cc[- ]by[- ]nd[- ]4\.0 ; creativecommons.org/licenses/by-nd/4.0
-cc-by-nc-sa-3.0 ; cc ; cc[- ]by[- ]nc[- ]sa[- ]3\.0 ; creativecommons.org/licenses/by-nc-sa/3.0
-cc-by-nc-sa-4.0 ; cc ; cc[- ]by[- ]nc[- ]sa[- ]4\.0 ; creativecommons.org/licenses/by-nc-sa/4.0
-cc-by-nc-nd-4.0 ; cc ; cc[- ]by[- ]nc[- ]nd[- ]4\.0 ; creativecommons.org/licenses/by-nc-nd/4.0
+cc-by-2.0 ; 2.0 ; (?:cc[- ]by|creative commons attribution)[- ]2\.0 ; creativecommons.org/licenses/by/2.0
+cc-by-2.5 ; 2.5 ; (?:cc[- ]by|creative commons attribution)[- ]2\.5 ; creativecommons.org/licenses/by/2.5
+cc-by-3.0 ; 3.0 ; (?:cc[- ]by|creative commons attribution)[- ]3\.0 ; creativecommons.org/licenses/by/3.0
+cc-by-4.0 ; 4.0 ; (?:cc[- ]by|creative commons attribution)[- ]4\.0 ; creativecommons.org/licenses/by/4.0
+cc-by-sa-2.0 ; 2.0 ; cc[- ]by[- ]sa[- ]2\.0 ; creativecommons.org/licenses/by-sa/2.0
+cc-by-sa-2.5 ; 2.5 ; cc[- ]by[- ]sa[- ]2\.5 ; creativecommons.org/licenses/by-sa/2.5
+cc-by-sa-3.0 ; 3.0 ; cc[- ]by[- ]sa[- ]3\.0 ; creativecommons.org/licenses/by-sa/3.0
+cc-by-sa-4.0 ; 4.0 ; cc[- ]by[- ]sa[- ]4\.0 ; creativecommons.org/licenses/by-sa/4.0
+cc-by-nc-3.0 ; 3.0 ; cc[- ]by[- ]nc[- ]3\.0 ; creativecommons.org/licenses/by-nc/3.0
+cc-by-nc-4.0 ; 4.0 ; cc[- ]by[- ]nc[- ]4\.0 ; creativecommons.org/licenses/by-nc/4.0
+cc-by-nd-3.0 ; 3.0 ; cc[- ]by[- ]nd[- ]3\.0 ; creativecommons.org/licenses/by-nd/3.0
+cc-by-nd-4.0 ; 4.0 ; cc[- ]by[- ]nd[- ]4\.0 ; creativecommons.org/licenses/by-nd/4.0
+cc-by-nc-sa-3.0 ; 3.0 ; cc[- ]by[- ]nc[- ]sa[- ]3\.0 ; creativecommons.org/licenses/by-nc-sa/3.0
+cc-by-nc-sa-4.0 ; 4.0 ; cc[- ]by[- ]nc[- ]sa[- ]4\.0 ; creativecommons.org/licenses/by-nc-sa/4.0
+cc-by-nc-nd-4.0 ; 4.0 ; cc[- ]by[- ]nc[- ]nd[- ]4\.0 ; creativecommons.org/licenses/by-nc-nd/4.0
 cc-by ; creative ; creative commons attribution(?: licen[sc]e)? ; -
 cc-by-sa ; creative ; creative commons attribution[- ]share[- ]?alike(?: licen[sc]e)? ; -
 cc-by-nc ; creative ; creative commons attribution[- ]non[- ]?commercial(?: licen[sc]e)? ; -
@@ -59,7 +59,7 @@ gpl-1.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?1(?:\.0)
 gpl-2.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?2(?:\.0)? ; gnu.org/licenses/gpl-2.0
 gpl-3.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?3(?:\.0)? ; gnu.org/licenses/gpl-3.0
 hpnd ; historical ; historical permission notice and disclaimer ; opensource.org/licenses/hpnd
-icu ; unicode ; icu licen[sc]e ; -
+icu ; icu ; icu licen[sc]e ; -
 ijg ; jpeg ; independent jpeg group licen[sc]e ; -
 imlib2 ; imlib ; imlib2 licen[sc]e ; -
 ipa ; font ; ipa font licen[sc]e ; opensource.org/licenses/ipa
@@ -84,7 +84,8 @@ openssl ; openssl ; openssl licen[sc]e ; openssl.org/source/license.html
 osl-3.0 ; open ; open software licen[sc]e ; opensource.org/licenses/osl-3.0
 php-3.01 ; php ; php licen[sc]e ; php.net/license/3_01.txt
 postgresql ; postgresql ; postgresql licen[sc]e ; opensource.org/licenses/postgresql
-psf-2.0 ; python ; (?:python software foundation|psf|python) licen[sc]e ; docs.python.org/3/license.html
+psf-2.0 ; psf ; psf licen[sc]e ; -
+psf-2.0 ; python ; python(?: software foundation)? licen[sc]e ; docs.python.org/3/license.html
 public-domain ; public domain ; (?:dedicated to|placed in(?:to)?|released into) the public domain ; -
 ruby ; ruby ; ruby licen[sc]e ; ruby-lang.org/en/about/license.txt
 sspl-1.0 ; server ; server side public licen[sc]e ; mongodb.com/licensing/server-side-public-license

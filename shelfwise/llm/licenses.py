@@ -17,9 +17,6 @@ ONE_LINE = bytes(32 if b in b"\t\n\r" else b for b in range(256))
 TAG, LINK, GRANT, NAME = (4, 1.0), (3, 0.95), (2, 0.9), (1, 0.7)
 GRANT_BEFORE = (rb"(?:licen[sc]ed|released|distributed|available|published|covered|provided|redistribute it)"
                 rb"(?:\s+\w+){0,3}\s+(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?")
-# Every rule needs one of these; a text without any is done after a few substring searches.
-HINTS = (b"licen", b"spdx", b"public domain", b"creativecommons", b"creative commons", b"cc0", b"cc-by", b"cc by",
-         b"gnu.org", b"opensource.org", b"unlicense", b"copyleft")
 
 
 def rules() -> list[tuple[bytes, tuple[int, float], str, re.Pattern]]:
@@ -45,8 +42,6 @@ def detections(low: bytes, table: list) -> list[tuple[int, int, int, float, str]
     Rules run from the highest priority down; a match that lies inside one of a higher
     priority, or inside a longer one of the same priority, is suppressed.
     """
-    if not any(h in low for h in HINTS):
-        return []
     low = low.translate(ONE_LINE)
     present: dict[bytes, bool] = {}
     found = []
