@@ -28,18 +28,56 @@ def read_text(text: bytes | None) -> tuple[set[bytes], list[float]]:
                       1 - len(distinct) / max(1, len(words)), np.log1p(len(words)) / 10]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the last weight is the intercept."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], ridge)
+class Features:
+    """Rows of word marks, held as (row, word) pairs, and of a few dense columns, the last of them 1."""
+
+    def __init__(self, rows: list[tuple], words: dict[bytes, int]):
+        found = [[words[w] for w in r[0] if w in words] for r in rows]
+        self.n_words = len(words)
+        self.row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+        self.word = np.array([w for f in found for w in f], np.int64)
+        shapes = np.array([r[1] for r in rows], float).reshape(len(rows), SHAPES)
+        self.dense = np.hstack([shapes, np.ones((len(rows), 1))])
+
+    def add(self, column: np.ndarray) -> None:
+        self.dense = np.hstack([self.dense[:, :-1], column[:, None], self.dense[:, -1:]])
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, w[self.word], len(self.dense)) + self.dense @ w[self.n_words:]
+
+    def sums(self, r: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each column's values, to that power, times ``r``, added up."""
+        return np.concatenate([np.bincount(self.word, r[self.row], self.n_words), (self.dense ** power).T @ r])
+
+
+def fit_logistic(x: Features, y: np.ndarray, used: np.ndarray, start: np.ndarray | None = None,
+                 ridge: float = 0.1, rounds: int = 25) -> np.ndarray:
+    """Ridge logistic regression on the ``used`` rows; the last weight is the intercept.
+
+    Newton's method, each step solved by conjugate gradients, so no matrix of words by words is held.
+    """
+    w = np.zeros(x.n_words + x.dense.shape[1]) if start is None else start.copy()
+    penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-3
     for _ in range(rounds):
-        p = chance(x @ w)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, x.T @ (y - p) - penalty * w)
+        p = chance(x.times(w))
+        curve = used * p * (1 - p)
+        rest = x.sums(used * (y - p)) - penalty * w
+        scale = x.sums(curve, 2) + penalty
+        step, goal = np.zeros(len(w)), 0.03 * np.sqrt(rest @ (rest / scale))
+        along = rest / scale
+        size = rest @ along
+        for _ in range(500):
+            if np.sqrt(size) <= goal:
+                break
+            bent = x.sums(curve * x.times(along)) + penalty * along
+            far = size / (along @ bent)
+            step += far * along
+            rest = rest - far * bent
+            before, size = size, rest @ (rest / scale)
+            along = rest / scale + size / before * along
         w += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
@@ -55,27 +93,21 @@ class ToxicityChain:
     words: dict[bytes, int]
     weights: list[np.ndarray]
 
-    def features(self, rows: list[tuple]) -> np.ndarray:
-        x = np.zeros((len(rows), len(self.words) + SHAPES))
-        for i, (found, shape) in enumerate(rows):
-            x[i, [self.words[w] for w in found if w in self.words]] = 1
-            x[i, len(self.words):] = shape
-        return x
-
-    def score(self, x: np.ndarray) -> np.ndarray:
+    def score(self, rows: list[tuple]) -> np.ndarray:
+        x = Features(rows, self.words)
         for w in self.weights:
-            x = np.hstack([x, chance(x @ w[:-1] + w[-1])[:, None]])
-        return x[:, len(self.words) + SHAPES:]
+            x.add(chance(x.times(w)))
+        return x.dense[:, SHAPES:-1]
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: int = 20_000,
-              words_per_category: int = 100, folds: int = 3, id_col: str = "doc_id",
-              text_col: str = "text") -> ToxicityChain:
+              folds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
     """Learn the chain from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has the id and a 0/1 column per category; rows with a null in any are passed over,
-    and a repeated id counts as 1 where any of its rows does. The words that tell a category best
-    apart (chi-squared) become features. While learning, later models read out-of-fold
+    and a repeated id counts as 1 where any of its rows does. So do equal texts, which are one piece of
+    evidence however often they were copied. All words that tell a category apart by more than
+    chance (chi-squared) become features. While learning, later models read out-of-fold
     probabilities of the earlier categories, so they see errors like those on new documents.
     Without labelled documents every probability is near 0.
     """
@@ -92,6 +124,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
 
     # The labels were cut to max_rows, which bounds the broadcast.
     texts = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "label_id")
+    texts = texts.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(
+        F.min("label_id").alias("label_id"), *[F.max(y).alias(y) for y in ys])
     seen = settle(append_from_text(texts, "text", "words array<binary>, shape array<double>", make,
                                    keep_text=False))
     size = seen.agg(F.count(F.lit(1)), *[F.sum(y) for y in ys]).first()
@@ -104,28 +138,29 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
             share = positive / size[0]
             expected = F.col("n") * share
             gain = (F.col(y) - expected) ** 2 / (expected * (1 - share) * (1 - F.col("n") / (size[0] + 1)) + 1e-9)
-            for row in by_word.where(gain > CHANCE).orderBy(gain.desc(), "word").limit(words_per_category).select("word").collect():
+            for row in by_word.where(gain > CHANCE).orderBy("word").select("word").collect():
                 words.setdefault(bytes(row[0]), len(words))
     chain = ToxicityChain(list(categories), words, [])
-    known = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<binary>")
-    rows = seen.select("label_id", F.array_intersect("words", known).alias("words"), "shape", *ys).orderBy(
+    # As strings: Spark hashes those when it intersects arrays, and compares binary values pair by pair.
+    known = F.split(F.lit(" ".join(w.decode() for w in words)), " ") if words else F.array().cast("array<string>")
+    rows = seen.select("label_id", F.array_intersect(F.col("words").cast("array<string>"), known).alias("words"), "shape", *ys).orderBy(
         F.xxhash64("label_id"), "label_id", "shape").collect()
-    x = chain.features([([bytes(w) for w in r["words"]], r["shape"]) for r in rows])
-    fold = np.arange(len(x)) % folds
+    x = Features([([w.encode() for w in r["words"]], r["shape"]) for r in rows], words)
+    fold = np.arange(len(rows)) % folds
     for y in ys:
         target = np.array([r[y] for r in rows])
-        if not len(x):
-            chain.weights.append(np.append(np.zeros(x.shape[1]), -30.0))
-            x = np.hstack([x, np.zeros((0, 1))])
+        if not rows:
+            chain.weights.append(np.append(np.zeros(len(words) + x.dense.shape[1] - 1), -30.0))
+            x.add(np.zeros(0))
             continue
-        chain.weights.append(fit_logistic(x, target))
-        unseen = np.zeros(len(x))
+        chain.weights.append(fit_logistic(x, target, np.ones(len(rows))))
+        unseen = np.zeros(len(rows))
         if y != ys[-1]:
             for k in range(folds):
                 if (fold != k).any():
-                    w = fit_logistic(x[fold != k], target[fold != k])
-                    unseen[fold == k] = chance(x[fold == k] @ w[:-1] + w[-1])
-        x = np.hstack([x, unseen[:, None]])
+                    w = fit_logistic(x, target, (fold != k).astype(float), chain.weights[-1])
+                    unseen[fold == k] = chance(x.times(w))[fold == k]
+        x.add(unseen)
     return chain
 
 
@@ -136,7 +171,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "categor
         def run(texts):
             out = []
             for lo in range(0, len(texts), 512):
-                out += chain.score(chain.features([read_text(t) for t in texts[lo:lo + 512]])).tolist()
+                out += chain.score([read_text(t) for t in texts[lo:lo + 512]]).tolist()
             return [out]
         return run
     return append_from_text(docs, text_col, f"{column} array<double>", make, keep_text)
