@@ -125,18 +125,26 @@ class WordAligner:
         return sha256(b";".join(map(self.groups.__getitem__, words.tolist()))).hexdigest()
 
 
-def bitmaps(pairs: np.ndarray, slots: np.ndarray, docs: int) -> Iterator[tuple]:
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal sorted values begins, and how long it is."""
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return first, np.diff(first, append=len(values))
+
+
+def bitmaps(names: np.ndarray, pairs: np.ndarray, slots: np.ndarray, docs: int) -> Iterator[tuple]:
     """``(pairs, plane, slots, bits)``: the documents that hold each pair (plane 0), then one plane for each binary
     digit of how often they link it again (plane 1: once more, plane 2: twice more, plane 3: four times more).
 
-    Sparse bitmaps are lists of 16-bit positions, others have one bit for each document.
+    Sparse bitmaps are lists of 16-bit positions, others have one bit for each document. ``pairs`` and ``slots``
+    have an entry for each link: the place of its pair in ``names``, and its document.
     """
-    names, ordinal = np.unique(pairs, return_inverse=True)
-    places, again = np.unique(ordinal << 16 | slots, return_counts=True)
-    again -= 1
+    places = np.sort(pairs << 16 | slots)
+    first, times = runs(places)
+    places, again = places[first], times - 1
     for plane in range(1 + int(again.max()).bit_length()):
         ones = places if not plane else places[again >> (plane - 1) & 1 == 1]
-        at, first, count = np.unique(ones >> 16, return_index=True, return_counts=True)
+        first, count = runs(ones >> 16)
+        at = ones[first] >> 16
         where = (ones & 0xFFFF).astype("<u2")
         dense = count * 16 > docs
         bits = [None] * len(at)
@@ -184,8 +192,9 @@ def index_alignments(docs: DataFrame, byte_bpe: str, piece_model: bytes, id_col:
                 starts = np.cumsum(numbers[:, 2]) - numbers[:, 2]
                 size = numbers[every, 2]
                 within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                linked = np.concatenate(aligner.pairs)[np.repeat(starts[every], size) + within]
-                for pairs, plane, slots, bits in bitmaps(linked, np.repeat(owner, size), n):
+                names_of_pairs, pair = np.unique(np.concatenate(aligner.pairs), return_inverse=True)
+                linked = pair[np.repeat(starts[every], size) + within]
+                for pairs, plane, slots, bits in bitmaps(names_of_pairs, linked, np.repeat(owner, size), n):
                     for lo in range(0, len(pairs), 20_000):
                         p = pairs[lo:lo + 20_000]
                         m = len(p)
