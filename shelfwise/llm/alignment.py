@@ -17,9 +17,9 @@ from shelfwise.llm.rows import documents, hand_back_memory, ids_and_text, in_sli
 
 MARK = "▁"               # stands for a space in pieces
 BLOCK_DOCS = 1 << 15     # documents that share a bitmap
-BLOCK_LINKS = 3_000_000  # a block of long documents ends sooner
+BLOCK_LINKS = 2_000_000  # a block of long documents ends sooner
 LEARNT_WORDS = 5_000     # encoded in one call
-CACHED_BYTES = 24 << 20  # of words whose alignment is kept
+CACHED_BYTES = 4 << 20   # of words whose alignment is kept
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 WEIGHT = "shiftleft(1L, greatest(plane - 1, 0))"  # links that a one in a plane stands for
 

@@ -17,11 +17,10 @@ def mark_exact_copies(docs: DataFrame, keep: str = "smallest", normalise=None, i
                       text_col: str = "text") -> DataFrame:
     """For every row: which row of its group of equal texts stays.
 
-    Texts are range-partitioned by their normalised bytes with sampled splitters and sorted
-    (spilling to disk as needed), so equal texts become neighbours and are compared in full.
-    The document id takes part in the range key: a group of copies that holds a large share of
-    the corpus is cut into pieces over many tasks, and only one row per piece, without its
-    text, is gathered to agree on the group's size and on the row that stays.
+    Texts are range-partitioned by their first bytes and digest, with sampled splitters, and sorted by
+    their normalised bytes (spilling to disk as needed), so equal texts become neighbours and are compared in full.
+    Only a text with more copies than two tasks' fair share is cut into pieces by document id. One row of each such
+    piece, with its text, is gathered to agree on the group's size and on the row that stays.
 
     ``normalise`` maps the text column to the compared one (default: unchanged). A null text
     equals an empty one. Of rows with the same id and text, one stays. Null ids lose to others.
@@ -29,20 +28,29 @@ def mark_exact_copies(docs: DataFrame, keep: str = "smallest", normalise=None, i
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
-    pieces = shuffle_width(docs.sparkSession)
+    width = shuffle_width(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = ids_and_text(docs, id_col, text_col).select(
-        "doc_id", (normalise(text) if normalise else text).cast("binary").alias("body"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("int").alias("piece"))
+        "doc_id", (normalise(text) if normalise else text).cast("binary").alias("body"))
+    rows = rows.withColumn("text_sha256", F.sha2("body", 256))
+    copies = settle(rows.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("copies")))
+    share = max(1, (copies.agg(F.sum("copies")).first()[0] or 0) // width)
+    # At most half as many texts as tasks can have so many copies.
+    hot = copies.where(F.col("copies") > 2 * share).select("text_sha256", F.ceil(F.col("copies") / share).alias("pieces"))
+    place = ["head", "text_sha256", "piece"]
+    rows = rows.join(F.broadcast(hot), "text_sha256", "left").select(
+        F.substring("body", 1, 16).alias("head"), "text_sha256", "body", "doc_id", F.col("pieces").isNotNull().alias("cut"),
+        F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(0)).alias("piece"))
     best, first = (F.min, F.col("doc_id").asc_nulls_last()) if keep == "smallest" else \
         (F.max, F.col("doc_id").desc_nulls_last())
-    equal = Window.partitionBy("body", "piece")
+    equal = Window.partitionBy(*place, "body")
     marked = settle(
-        rows.repartitionByRange(pieces, "body", "piece")
+        rows.repartitionByRange(width, *place)
         .withColumn("place", F.row_number().over(equal.orderBy(first)))
         .withColumn("piece_size", F.count(F.lit(1)).over(equal))
-        .select("doc_id", "piece", "place", "piece_size", F.sha2("body", 256).alias("text_sha256")))
-    group = Window.partitionBy("text_sha256")
+        .select("doc_id", "piece", "place", "piece_size", "text_sha256",
+                F.when(F.col("cut") & (F.col("place") == 1), F.col("body")).alias("body")))
+    group = Window.partitionBy("text_sha256", "body")
     heads = marked.where("place = 1").select(
         "text_sha256", "piece", best("doc_id").over(group).alias("keep_id"),
         F.sum("piece_size").over(group).alias("group_size"))

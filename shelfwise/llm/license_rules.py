@@ -3,7 +3,7 @@
 # Phrases whose words stand one after the other, and their labels.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
 
-# One license a line: label (its SPDX identifier in lower case) ; keyword that every match of the name holds ; pattern of
+# One license a line: label (its SPDX identifier or family in lower case) ; keyword that every match of the name holds ; pattern of
 # its name in lower-case text ; page that holds its text, or "-".
 LICENSES = r"""
 0bsd ; bsd ; (?:0bsd|zero[- ]clause bsd) license ; opensource.org/licenses/0bsd
@@ -11,10 +11,13 @@ afl-3.0 ; academic ; academic free licen[sc]e,?(?: version| v\.?)? ?3(?:\.0)? ;
 agpl-3.0 ; affero ; (?:gnu )?affero general public licen[sc]e(?:,? (?:version |v\.? ?)?3(?:\.0)?)? ; gnu.org/licenses/agpl-3.0
 apache-1.1 ; apache ; apache(?: software)? licen[sc]e,?(?: version| v\.?)? ?1\.1 ; apache.org/licenses/license-1.1
 apache-2.0 ; apache ; apache(?: software)? licen[sc]e,?(?: version| v\.?)? ?2(?:\.0)? ; apache.org/licenses/license-2.0
+agpl-3.0 ; agpl ; agpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)? ; -
 apsl-2.0 ; apple ; apple public source licen[sc]e ; opensource.org/licenses/apsl-2.0
 artistic-1.0 ; artistic ; artistic licen[sc]e,?(?: version| v\.?)? ?1(?:\.0)? ; opensource.org/licenses/artistic-1.0
 artistic-2.0 ; artistic ; artistic licen[sc]e(?:,?(?: version| v\.?)? ?2(?:\.0)?)? ; opensource.org/licenses/artistic-2.0
 beerware ; beer ; beer-?ware licen[sc]e ; -
+bsd ; bsd ; bsd(?:[- ]style)? licen[sc]e ; -
+bsd ; redistribution ; redistributions of source code must retain the above copyright notice ; -
 bsd-2-clause ; licen ; (?:simplified bsd|freebsd|(?:bsd )?(?:2|two)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-2-clause
 bsd-3-clause ; licen ; (?:(?:new|revised|modified) bsd|(?:bsd )?(?:3|three)[- ]clause(?: bsd)?) licen[sc]e ; opensource.org/licenses/bsd-3-clause
 bsd-4-clause ; licen ; (?:original bsd|(?:bsd )?(?:4|four)[- ]clause(?: bsd)?) licen[sc]e ; -
@@ -58,18 +61,24 @@ gfdl-1.3 ; documentation ; gnu free documentation licen[sc]e(?:,?(?: version| v\
 gpl-1.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?1(?:\.0)? ; gnu.org/licenses/gpl-1.0
 gpl-2.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?2(?:\.0)? ; gnu.org/licenses/gpl-2.0
 gpl-3.0 ; general ; gnu general public licen[sc]e,?(?: version| v\.?)? ?3(?:\.0)? ; gnu.org/licenses/gpl-3.0
+gpl-2.0 ; gpl ; gpl[- ]?v?2(?:\.0)?(?:-only|-or-later|\+)? ; -
+gpl-3.0 ; gpl ; gpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)? ; -
 hpnd ; historical ; historical permission notice and disclaimer ; opensource.org/licenses/hpnd
 icu ; icu ; icu licen[sc]e ; -
 ijg ; jpeg ; independent jpeg group licen[sc]e ; -
 imlib2 ; imlib ; imlib2 licen[sc]e ; -
 ipa ; font ; ipa font licen[sc]e ; opensource.org/licenses/ipa
 isc ; isc ; isc licen[sc]e ; opensource.org/licenses/isc
+isc ; fee ; permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted ; -
 lgpl-2.0 ; library ; gnu library general public licen[sc]e ; gnu.org/licenses/lgpl-2.0
 lgpl-2.1 ; lesser ; (?:gnu )?lesser general public licen[sc]e,?(?: version| v\.?)? ?2\.1 ; gnu.org/licenses/lgpl-2.1
 lgpl-3.0 ; lesser ; (?:gnu )?lesser general public licen[sc]e(?:,?(?: version| v\.?)? ?3(?:\.0)?)? ; gnu.org/licenses/lgpl-3.0
+lgpl-2.1 ; lgpl ; lgpl[- ]?v?2\.1(?:-only|-or-later|\+)? ; -
+lgpl-3.0 ; lgpl ; lgpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)? ; -
 lppl-1.3c ; latex ; latex project public licen[sc]e ; latex-project.org/lppl
 libpng ; libpng ; libpng licen[sc]e ; libpng.org/pub/png/src/libpng-license.txt
 mit ; mit ; mit licen[sc]e ; opensource.org/licenses/mit
+mit ; free of charge ; permission is hereby granted, free of charge, to any person obtaining a copy ; -
 mit-0 ; attribution ; mit no attribution(?: licen[sc]e)? ; -
 mpl-1.1 ; mozilla ; mozilla public licen[sc]e,?(?: version| v\.?)? ?1\.1 ; mozilla.org/mpl/1.1
 mpl-2.0 ; mozilla ; mozilla public licen[sc]e(?:,?(?: version| v\.?)? ?2\.0)? ; mozilla.org/mpl/2.0

@@ -15,18 +15,27 @@ ONE_LINE = bytes(32 if b in b"\t\n\r" else b for b in range(256))
 
 # How each rule kind wraps a license's own pattern: (priority, confidence, text before, text after).
 TAG, LINK, GRANT, NAME = (4, 1.0), (3, 0.95), (2, 0.9), (1, 0.7)
+SPDX = re.compile(rb"spdx-license-identifier:\s*(\(*[\w.+-]+\)*(?:\s+(?:and|or|with)\s+\(*[\w.+-]+\)*)*)")
+LATER = rb"(?:-only|-or-later|\+)?(?![\w.+-]*\w)"
+LICENSED = rb"licen[sc]ed(?:\s+\w+){0,2}\s+under\s+(?:the\s+)?"
 GRANT_BEFORE = (rb"(?:licen[sc]ed|released|distributed|available|published|covered|provided|redistribute it)"
                 rb"(?:\s+\w+){0,3}\s+(?:under|by)\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?")
 
 
 def rules() -> list[tuple[bytes, tuple[int, float], str, re.Pattern]]:
-    """All rules as (keyword, (priority, confidence), label, pattern), highest priority first."""
-    built = []
+    """All rules as (keyword, (priority, confidence), label, pattern), highest priority first.
+
+    Tag patterns hold within the license expression of an SPDX tag only, all others anywhere.
+    """
+    built, tagged = [], set()
     for line in LICENSES.strip().splitlines():
         label, keyword, name, link = (part.strip() for part in line.split(" ; "))
         tag = re.escape(label).encode()
-        own = name.encode()
-        built.append((b"spdx", TAG, label, rb"spdx-license-identifier:\s*\(?" + tag + rb"(?![\w.-])"))
+        own = name.replace("[- ]?", r"[-\s]*").replace(" ?", r"\s*").replace("[- ]", r"[-\s]+").replace(" ", r"\s+").encode()
+        if label not in tagged:
+            tagged.add(label)
+            built.append((b"spdx", TAG, label, rb"(?<![\w.+-])" + tag + LATER))
+            built.append((label.encode(), GRANT, label, LICENSED + tag + LATER))
         built.append((keyword.encode(), GRANT, label, GRANT_BEFORE + own + rb"(?!\w)"))
         built.append((keyword.encode(), NAME, label, rb"(?<!\w)" + own + rb"(?!\w)"))
         if link != "-":
@@ -45,11 +54,13 @@ def detections(low: bytes, table: list) -> list[tuple[int, int, int, float, str]
     low = low.translate(ONE_LINE)
     present: dict[bytes, bool] = {}
     found = []
+    tags = [m.span(1) for m in SPDX.finditer(low)]
     for keyword, (priority, confidence), label, pattern in table:
         if keyword not in present:
             present[keyword] = keyword in low
         if present[keyword]:
-            found += [(m.start(), m.end(), priority, confidence, label) for m in pattern.finditer(low)]
+            spans = tags if priority == TAG[0] else [(0, len(low))]
+            found += [(m.start(), m.end(), priority, confidence, label) for span in spans for m in pattern.finditer(low, *span)]
     kept, reach = [], {}
     for priority in sorted({f[2] for f in found}, reverse=True):
         level = sorted((f for f in found if f[2] == priority), key=lambda f: (f[0], -f[1], f[4]))

@@ -86,10 +86,14 @@ def mark_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col:
 
 def drop_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group."""
+    """The rows of ``docs`` whose id names their component: one document of each group.
+
+    Rows that share that id all stay, as do those without an id in a group of such rows.
+    """
     stays = (mark_near_copies(docs, words, max_bits, id_col, text_col)
              .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stay_id")))
-    return docs.join(stays, docs[id_col].eqNullSafe(F.col("stay_id")), "left_semi")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), docs[id_col].alias("row_id"))
+    return packed.join(stays, F.col("row_id").eqNullSafe(F.col("stay_id")), "left_semi").select("row.*")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm.rows import documents, settle
+from shelfwise.llm.rows import broadcast_if_small, documents, settle
 
 SPACE = "[ \\t-\\r]+"
 # Transformed statistics and the least spread each is given, so that near-constant ones cannot
@@ -71,9 +71,12 @@ def factored(groups: DataFrame, names: list[str]) -> DataFrame:
 
 
 def with_distance(rows: DataFrame, groups: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """``rows`` with ``d2``, the squared Mahalanobis distance from their group's centre."""
+    """``rows`` with ``d2``, the squared Mahalanobis distance from their group's centre.
+
+    ``groups`` is a written table with one row for each group; while it is small, no row of ``rows`` is shuffled.
+    """
     own = [c for c in rows.columns if c not in keys]
-    joined = rows.join(groups, keys, "left")
+    joined = rows.join(broadcast_if_small(groups), keys, "left")
     for i, name in enumerate(names):
         part = F.col(name) - F.col(f"m_{name}")
         for k in range(i):
@@ -104,8 +107,8 @@ def fit_mcd(rows: DataFrame, keys: list[str], spread: dict[str, float], share: f
     groups = settle(factored(middle.select(*keys, *entries), names))
     for _ in range(steps):
         near = with_distance(rows, groups, keys, names)
-        cut = near.groupBy(*keys).agg(F.percentile_approx("d2", F.lit(share), 1000).alias("cut"))
-        inner = near.join(cut, keys).where("d2 <= cut")
+        cut = settle(near.groupBy(*keys).agg(F.percentile_approx("d2", F.lit(share), 1000).alias("cut")))
+        inner = near.join(broadcast_if_small(cut), keys).where("d2 <= cut")
         moments = [F.avg(n).alias(f"m_{n}") for n in names]
         for i, a in enumerate(names):
             for b in names[i:]:
@@ -118,14 +121,26 @@ def fit_mcd(rows: DataFrame, keys: list[str], spread: dict[str, float], share: f
     return settle(groups.join(typical, keys).withColumn("scale", F.greatest(F.col("middle") / expected, F.lit(1.0))))
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-13, least_rows: int = 30, **columns) -> DataFrame:
+def blended(own: DataFrame, wide: DataFrame, keys: list[str], names: list[str], prior_rows: int) -> DataFrame:
+    """Estimates of ``own`` drawn towards those of the wider group that ``wide`` has for the same ``keys``.
+
+    The wider estimate weighs as much as ``prior_rows`` rows, so each further row moves the blend a little.
+    """
+    entries = [f"m_{n}" for n in names] + [f"c_{a}_{b}" for i, a in enumerate(names) for b in names[i:]]
+    both = own.join(wide.select(*keys, *[F.col(e).alias(f"wide_{e}") for e in entries]), keys)
+    weight = F.col("n_rows") / (F.col("n_rows") + F.lit(prior_rows))
+    return both.withColumns({e: weight * F.col(e) + (1 - weight) * F.col(f"wide_{e}") for e in entries}).drop(
+        *[f"wide_{e}" for e in entries])
+
+
+def judge_quality(docs: DataFrame, tail: float = 1e-13, prior_rows: int = 30, **columns) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for every document.
 
     A text fails the base rules with fewer than 50 words, or with more than half of its words in repeated
     three-word windows. Others are kept unless their vector of transformed statistics lies farther
     from the robust centre of their language and source than a share ``tail`` of regular ones would.
-    Where fewer than ``least_rows`` such texts share both, the centre of the whole language judges them,
-    and where the language is as small, that of all texts.
+    That estimate is blended with the one of the whole language, and this with the one of all texts, by their
+    numbers of rows: ``prior_rows`` texts weigh as much as the wider group.
     """
     counted = settle(text_statistics(docs, **columns).withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")).withColumns(
@@ -134,17 +149,18 @@ def judge_quality(docs: DataFrame, tail: float = 1e-13, least_rows: int = 30, **
                                      struct(1 AS level, lang AS of_lang, '' AS of_source),
                                      struct(2 AS level, '' AS of_lang, '' AS of_source)))""")
     wide = counted.where("NOT base_failed").select(levels.alias("of"), *VECTOR).select("of.*", *VECTOR)
+    names = list(VECTOR)
     fitted = fit_mcd(wide, ["level", "of_lang", "of_source"], {x: s for x, (_, s) in VECTOR.items()})
-    languages = fitted.where("level = 1").select(F.col("of_lang").alias("lang"), F.col("n_rows").alias("n_lang"))
-    judges = fitted.where("level = 0").select(F.col("of_lang").alias("lang"), F.col("of_source").alias("source"), "n_rows").join(
-        languages, "lang").withColumn("level", F.when(F.col("n_rows") >= least_rows, 0).when(F.col("n_lang") >= least_rows, 1).otherwise(2))
-    judges = judges.select("lang", "source", "level", F.expr("if(level < 2, lang, '')").alias("of_lang"),
-                           F.expr("if(level < 1, source, '')").alias("of_source"))
+    fitted = fitted.withColumns({f"c_{a}_{b}": F.col(f"c_{a}_{b}") * F.col("scale") for i, a in enumerate(names) for b in names[i:]})
+    level = [fitted.where(F.col("level") == k).drop("level", "scale", "middle", *[c for c in fitted.columns if c.startswith("l_")])
+             for k in range(3)]
+    everything = level[2].withColumnRenamed("of_lang", "above").drop("of_source")
+    languages = blended(level[1].withColumn("above", F.lit("")).drop("of_source"), everything, ["above"], names, prior_rows)
+    sources = blended(level[0], languages, ["of_lang"], names, prior_rows)
     keys = ["lang", "source"]
-    groups = settle(judges.join(fitted.drop("n_rows", "middle"), ["level", "of_lang", "of_source"])
-                    .drop("level", "of_lang", "of_source"))
+    groups = settle(factored(sources.withColumnsRenamed({"of_lang": "lang", "of_source": "source"}).drop("n_rows"), names))
     limit = chi_squared(1 - tail, len(VECTOR))
-    return with_distance(counted, groups, keys, list(VECTOR)).select(
+    return with_distance(counted, groups, keys, names).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= limit)).alias("kept"), "lang", "source", "d2")
 

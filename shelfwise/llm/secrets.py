@@ -6,6 +6,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,10 @@ CODE_RUN = bytes(120 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrs
                  for b in range(256))
 # A signed token: three base64url parts, the first of which starts as '{"' does.
 TOKEN = re.compile(rb"(?<![\w-])eyJ([\w-]+)\.([\w-]+)\.([\w-]+)", re.ASCII)
-# Line breaks may be written as \n, as in JSON, and header lines may stand before the key.
-ARMOUR = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[rn])*[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*)"
-                    rb"((?:[A-Za-z0-9+/=\s]|\\+[rn])+)-----END \1-----")
-BREAK = re.compile(rb"\\+[rn]")
+ARMOUR = re.compile(rb"-----(BEGIN|END) ([A-Z ]{0,40}PRIVATE KEY)-----")
+BREAK = re.compile(rb"(?<!\\)\\++[rn]")  # a line break written as \n, as in JSON
+HEADER = re.compile(rb"\s*[A-Za-z][A-Za-z0-9-]*:")
+LONGEST_KEY = 1 << 17  # base64 or hex digits; the largest keys in use have a tenth
 PART = re.compile(rb"[^=]+=*")  # '=' ends a name or a key and stands in neither
 # Where an encoded key can start: first, or behind a name or prefix.
 KEY_START = re.compile(rb"(?:^|(?<=[-_/+]))(?=M|b3BlbnNzaC1rZXktdjEA|30)")
@@ -111,10 +112,12 @@ def bare_key(part: bytes) -> tuple[int, str] | None:
     The length in its first bytes must fit before a candidate is decoded whole.
     """
     part = part.rstrip(b"-=_")
-    for m in KEY_START.finditer(part):
+    for m in KEY_START.finditer(part, max(0, len(part) - LONGEST_KEY)):
         at, size = m.start(), len(part) - m.start()
         data = None
-        if part.startswith(b"b3B", at) or fills(decode_base64(part[at:at + 12]), size * 3 // 4):
+        if part.startswith(b"b3B", at):
+            data = decode_base64(part[at:at + 4096])  # its structure shows at the front
+        elif fills(decode_base64(part[at:at + 12]), size * 3 // 4):
             data = decode_base64(part[at:])
         elif part.startswith(b"30", at) and re.fullmatch(rb"[0-9a-fA-F]{12}", part[at:at + 12]) and \
                 fills(bytes.fromhex(part[at:at + 12].decode()), size // 2) and re.fullmatch(rb"(?:[0-9a-fA-F]{2})+", part[at:]):
@@ -124,6 +127,28 @@ def bare_key(part: bytes) -> tuple[int, str] | None:
     return None
 
 
+def armoured_keys(text: bytes) -> list[tuple[int, int, str | None]]:
+    """``start, end, kind`` of what stands between each BEGIN marker of a private key and its END marker.
+
+    The markers are found first, so a text full of unclosed ones costs no more than any other. Lines with a
+    name and a colon may stand before the key.
+    """
+    found, opened = [], None
+    for m in ARMOUR.finditer(text):
+        if m[1] == b"BEGIN":
+            opened = m
+        elif opened:
+            if opened[2] == m[2]:
+                lines = BREAK.sub(b"\n", text[opened.end():m.start()]).splitlines()
+                first = next((i for i, line in enumerate(lines) if line.strip() and not HEADER.match(line)), len(lines))
+                data = decode_base64(b"".join(lines[first:]))
+                # An encrypted body shows no structure but whole cipher blocks.
+                locked = data and len(data) % 8 == 0 and any(b"ENCRYPTED" in line for line in lines[:first])
+                found.append((opened.start(), m.end(), "der_key" if locked else key_kind(data) if data else None))
+            opened = None
+    return found
+
+
 def is_token_header(part: bytes) -> bool:
     data = decode_base64(part)
     try:
@@ -148,17 +173,12 @@ def find_secrets(text: bytes | None) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     hexes = runs(text.translate(HEX_RUN), 24)
     found += [(s, e, "hex") for s, e in hexes]
-    armoured = []
-    if b"-----BEGIN" in text:
-        for m in ARMOUR.finditer(text):
-            armoured.append((m.start(), m.end()))
-            data = decode_base64(BREAK.sub(b"", m[3]))
-            # An encrypted body shows no structure but whole cipher blocks.
-            locked = b"ENCRYPTED" in m[2] and data and len(data) % 8 == 0
-            if data and (kind := "der_key" if locked else key_kind(data)):
-                found.append((m.start(), m.end(), kind))
+    armoured = armoured_keys(text) if b"-----BEGIN" in text else []
+    found += [key for key in armoured if key[2]]
+    closed = [end for _, end, _ in armoured]
     for s, e in runs(text.translate(CODE_RUN), 44):
-        if any(a <= s < b for a, b in armoured):
+        i = bisect_right(closed, s)
+        if i < len(armoured) and armoured[i][0] <= s:
             continue
         for part in PART.finditer(text, s, e):
             if part.end() - part.start() >= 44 and (key := bare_key(part[0])):
