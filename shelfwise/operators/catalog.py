@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.functions.urls import percent_decode
 from shelfwise.operators.ratings import item_rating_stats
+from shelfwise.session import checkpoint_root
 
 CATALOG_DETAILS = ["title", "price", "image_url", "description"]
 
@@ -43,6 +44,16 @@ def with_current_stats(df: DataFrame, reviews: DataFrame, key: str = "item_id")
             .withColumn("stars", stars("avg_rating")))
 
 
+def item_facts(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``item_id, item_idx, title, review_count, avg_rating, stars`` of every catalog item, written down once.
+
+    Feeds join it as their last step: with both sides of that join read from disk, adaptive execution can
+    split an item that very many members see.
+    """
+    checkpoint_root(products.sparkSession)
+    return with_current_stats(products.select("item_id", "item_idx", "title"), reviews).checkpoint()
+
+
 def item_cards(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Listing card of every catalog item: display title, 400-character snippet and stars."""
     title = F.col("title")

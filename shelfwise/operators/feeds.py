@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.functions.ordering import desc_time_key, first_by
-from shelfwise.operators.catalog import stars, with_current_stats
+from shelfwise.operators.catalog import item_facts, stars
 from shelfwise.operators.ranking import latest_best_items, latest_recommendations, neighbors_of_items
+from shelfwise.session import checkpoint_root
 
 FEED_COLUMNS = ["user_id", "section", "position", "item_id", "title", "score", "review_count", "avg_rating", "stars"]
 
@@ -35,22 +36,20 @@ FROM members m LEFT JOIN rc ON m.user_id = rc.user_id LEFT JOIN sc ON m.user_idx
 """
 
 
-def recommended_items(members: DataFrame, rec_snapshots: DataFrame, products: DataFrame,
-                      reviews: DataFrame) -> DataFrame:
-    """Each member's newest recommendation list as catalog rows with current statistics.
+def recommended_items(members: DataFrame, rec_snapshots: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each member's newest recommendation list as rows of ``facts`` (see ``item_facts``).
 
     Entries keep their 1-based array position; entries matching no catalog item are dropped
-    without renumbering, and every catalog row sharing an item_idx is returned.
+    without renumbering, and every catalog row sharing an item_idx is returned. The lists are written
+    down before they meet the members, many of whom may share one user_idx.
     """
-    entries = (latest_recommendations(rec_snapshots)
-               .select("user_idx", F.posexplode("recommendations").alias("_pos", "_e"))
-               .select("user_idx", (F.col("_pos") + 1).cast("int").alias("position"),
-                       F.col("_e.item_idx").alias("item_idx"), F.col("_e.score").alias("score")))
-    catalog = products.where(F.col("item_idx").isNotNull()).select("item_idx", "item_id", "title")
-    rows = (members.where(F.col("user_idx").isNotNull()).select("user_id", "user_idx")
-            .join(entries, "user_idx")
-            .join(catalog, "item_idx"))
-    return with_current_stats(rows, reviews).select(
+    checkpoint_root(members.sparkSession)
+    lists = latest_recommendations(rec_snapshots).checkpoint()
+    listed = members.where(F.col("user_idx").isNotNull()).select("user_id", "user_idx").join(lists, "user_idx")
+    entries = listed.select("user_id", F.posexplode("recommendations").alias("_pos", "_e")).select(
+        "user_id", (F.col("_pos") + 1).cast("int").alias("position"),
+        F.col("_e.item_idx").alias("item_idx"), F.col("_e.score").alias("score"))
+    return entries.join(facts.where("item_idx is not null"), "item_idx").select(
         "user_id", "position", "item_id", "title", "score", "review_count", "avg_rating", "stars")
 
 
@@ -78,20 +77,21 @@ def last_reviewed_items(reviews: DataFrame) -> DataFrame:
     return first_by(reviews, ["user_id"], keys, ["item_id"])
 
 
-def similar_to_last_review(members: DataFrame, reviews: DataFrame, products: DataFrame,
-                           item_neighbors: DataFrame, k: int = 10) -> DataFrame:
+def similar_to_last_review(members: DataFrame, reviews: DataFrame, item_neighbors: DataFrame, facts: DataFrame,
+                           k: int = 10, digits: int | None = None) -> DataFrame:
     """For each member, the stored neighbours of their last-reviewed item (when that item is in
-    the catalog), positioned 1..k before neighbours missing from the catalog are dropped."""
-    catalog = products.select("item_id", "title")
-    seeds = (last_reviewed_items(reviews)
-             .join(members.select("user_id"), "user_id", "left_semi")
-             .join(catalog.select("item_id"), "item_id", "left_semi")
-             .withColumnRenamed("item_id", "seed_item_id"))
-    neighbours = neighbors_of_items(item_neighbors, k).withColumnRenamed("item_id", "seed_item_id")
-    rows = (seeds.join(neighbours, "seed_item_id")
-            .join(catalog.withColumnRenamed("item_id", "other_item_id"), "other_item_id")
-            .withColumnRenamed("other_item_id", "item_id"))
-    return with_current_stats(rows, reviews).select(
+    the catalog), positioned 1..k before neighbours missing from the catalog are dropped.
+
+    With ``digits`` neighbours are ordered by their rounded similarity. Seeds and neighbour lists are written
+    down first, so an item that very many members reviewed last is split over several tasks.
+    """
+    checkpoint_root(members.sparkSession)
+    own = reviews.join(members.select("user_id").distinct(), "user_id", "left_semi")
+    seeds = last_reviewed_items(own).join(facts.select("item_id"), "item_id", "left_semi")
+    seeds = members.select("user_id").join(seeds.withColumnRenamed("item_id", "seed_item_id"), "user_id").checkpoint()
+    neighbours = neighbors_of_items(item_neighbors, k, digits).withColumnRenamed("item_id", "seed_item_id").checkpoint()
+    rows = seeds.join(neighbours, "seed_item_id").withColumnRenamed("other_item_id", "item_id")
+    return rows.join(facts, "item_id").select(
         "user_id", "seed_item_id", "position", "item_id", "title", "similarity",
         "review_count", "avg_rating", "stars")
 
@@ -139,13 +139,14 @@ def best_section(members: DataFrame, best_snapshots: DataFrame, limit: int = 10)
 
 
 def home_feed(members: DataFrame, best_snapshots: DataFrame, reviews: DataFrame, products: DataFrame,
-              item_neighbors: DataFrame, rec_snapshots: DataFrame) -> DataFrame:
+              item_neighbors: DataFrame, rec_snapshots: DataFrame, digits: int | None = None) -> DataFrame:
     """Best, similar and recommended sections for every member; empty sections have no rows."""
     best = best_section(members, best_snapshots)
-    similar = similar_to_last_review(members, reviews, products, item_neighbors).select(
+    facts = item_facts(products, reviews)
+    similar = similar_to_last_review(members, reviews, item_neighbors, facts, digits=digits).select(
         "user_id", F.lit("similar").alias("section"), "position", "item_id", "title",
         F.col("similarity").alias("score"), "review_count", "avg_rating", "stars")
-    recommended = recommended_items(members, rec_snapshots, products, reviews).select(
+    recommended = recommended_items(members, rec_snapshots, facts).select(
         "user_id", F.lit("recommended").alias("section"), "position", "item_id", "title", "score",
         "review_count", "avg_rating", "stars")
     return best.select(*FEED_COLUMNS).unionByName(similar).unionByName(recommended)

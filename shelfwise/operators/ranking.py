@@ -61,10 +61,11 @@ ORDER BY position LIMIT 10
 """
 
 
-def neighbors_of_items(item_neighbors: DataFrame, k: int = 10) -> DataFrame:
-    """At most ``k`` stored neighbours per item by similarity desc, then other_item_id; ties
-    are cut. Spark applies the per-item limit before the shuffle (WindowGroupLimit)."""
-    w = Window.partitionBy("item_id").orderBy(F.col("similarity").desc_nulls_last(), F.col("other_item_id").asc())
+def neighbors_of_items(item_neighbors: DataFrame, k: int = 10, digits: int | None = None) -> DataFrame:
+    """At most ``k`` stored neighbours per item by similarity desc (rounded to ``digits`` if given), then
+    other_item_id; ties are cut. Spark applies the per-item limit before the shuffle (WindowGroupLimit)."""
+    closeness = F.col("similarity") if digits is None else F.round("similarity", digits)
+    w = Window.partitionBy("item_id").orderBy(closeness.desc_nulls_last(), F.col("other_item_id").asc())
     return (item_neighbors.select("item_id", "other_item_id", "similarity",
                                   F.row_number().over(w).alias("position"))
             .where(F.col("position") <= k)

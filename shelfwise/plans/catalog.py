@@ -28,7 +28,7 @@ def publish_best_items(spark: SparkSession, root: str, run_ts: int | None = None
     run = rk.best_items(scan_table(spark, root, "reviews"), scan_table(spark, root, "products"),
                         minimum_count, limit)
     history = output_or_scratch(spark, history, "best-items")
-    write_snapshot(run, history, ts)
+    write_snapshot(run, history, ts, root=root)
     return read_run(spark, history, ts).select(*rk.BEST_ITEM_COLUMNS, "run_ts")
 
 

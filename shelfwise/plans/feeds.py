@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import feeds
+from shelfwise.operators.catalog import item_facts
 from shelfwise.sources.tables import scan_table
 
 
@@ -17,13 +18,14 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 def recommended_items(spark: SparkSession, root: str) -> DataFrame:
     """Each member's newest recommendations as catalog rows."""
     t = lambda name: scan_table(spark, root, name)
-    return feeds.recommended_items(t("members"), t("rec_snapshots"), t("products"), t("reviews"))
+    return feeds.recommended_items(t("members"), t("rec_snapshots"), item_facts(t("products"), t("reviews")))
 
 
 def similar_to_last_review(spark: SparkSession, root: str) -> DataFrame:
     """Neighbours of each member's last-reviewed item."""
     t = lambda name: scan_table(spark, root, name)
-    return feeds.similar_to_last_review(t("members"), t("reviews"), t("products"), t("item_neighbors"))
+    facts = item_facts(t("products"), t("reviews"))
+    return feeds.similar_to_last_review(t("members"), t("reviews"), t("item_neighbors"), facts)
 
 
 def home_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import intake
 from shelfwise.sources.review_dump import load_review_dump as parse_dump
 from shelfwise.session import output_or_scratch
-from shelfwise.sources.sinks import write_replace
+from shelfwise.sources.sinks import refuse_own_input, write_replace
 from shelfwise.sources.tables import scan_table
 
 
@@ -46,13 +46,14 @@ def enrich_new_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, root: str, members_output: str | None = None,
-                   rejects_output: str | None = None) -> DataFrame:
+                   rejects_output: str | None = None, store: str | None = None) -> DataFrame:
     """New members from the sign-up batch. They are appended to the folder ``members_output`` and
     rejected sign-ups with their reasons written to ``rejects_output``; fresh folders under the
     checkpoint root are used when none are given. With ``added_path(root, "members")`` as
-    ``members_output`` they are members from then on, so a second run adds none.
+    ``members_output`` they are members from then on, so a second run adds none; ``store`` is where
+    members were added before, if not below the same root.
     Returns the new member rows as written."""
-    signups, members = scan_table(spark, root, "signups"), scan_table(spark, root, "members")
+    signups, members = scan_table(spark, root, "signups"), scan_table(spark, root, "members", store=store)
     new = intake.register_users(signups, members)
     base = output_or_scratch(spark, None, "registration")
     rejects_output = rejects_output or os.path.join(base, "rejected.parquet")
@@ -61,5 +62,6 @@ def register_users(spark: SparkSession, root: str, members_output: str | None =
     write_replace(new, new_output)
     new = spark.read.parquet(new_output)
     write_replace(intake.signup_outcomes(signups, members).where("not accepted"), rejects_output, root=root)
+    refuse_own_input(new, members_output, root)
     new.drop("signup_id").write.mode("append").parquet(members_output)
     return new

@@ -78,13 +78,15 @@ def stamp(df: DataFrame, run_ts: int, column: str = "run_ts") -> DataFrame:
     return df.withColumn(column, F.lit(int(run_ts)).cast("bigint"))
 
 
-def write_snapshot(df: DataFrame, path: str, run_ts: int, column: str = "run_ts", fmt: str = "parquet") -> str:
-    """Append ``df`` stamped with ``run_ts`` as one partition of the history at ``path``.
+def write_snapshot(df: DataFrame, path: str, run_ts: int, column: str = "run_ts", fmt: str = "parquet",
+                   root: str | None = None) -> str:
+    """Append ``df`` stamped with ``run_ts`` as one partition of the history at ``path``, which must not be a
+    source table below ``root``.
 
     Dynamic partition overwrite touches only the partition of this run, so older runs stay and
     a retry of the same run replaces its earlier attempt.
     """
-    refuse_own_input(df, path)
+    refuse_own_input(df, path, root)
     stamped = stamp(df.drop(column) if column in df.columns else df, run_ts, column)
     (stamped.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).save(path))

@@ -2,8 +2,9 @@
 
 A table lives at ``<root>/<name>.parquet`` (one file or a folder of part files). Reads
 always carry the explicit schema, so no job depends on inference, and Catalyst prunes
-columns and pushes filters into the Parquet scan. Rows that intake jobs accept are added
-beside the table (``ADDED``) and read together with it.
+columns and pushes filters into the Parquet scan. Rows that intake and daily jobs add are kept
+beside the table (``ADDED``) and read together with it; a table that a daily job builds anew
+(``REBUILT``) is read instead of the stored one.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schemas import TABLES
 
-# Where intake jobs add rows to a stored table, below the same root.
-ADDED = {"reviews": "review_intake/accepted", "members": "member_intake/accepted"}
+# Where jobs add rows to a stored table, and where they build one anew, below the same root.
+ADDED = {"reviews": "review_intake/accepted", "members": "member_intake/accepted",
+         "rec_snapshots": "recommendations", "best_snapshots": "best_items"}
+REBUILT = {"item_neighbors": "item_similarity"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,18 +30,25 @@ def added_path(root: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               options: dict | None = None, view: bool = False, added: bool = True) -> DataFrame:
+               options: dict | None = None, view: bool = False, added: bool = True,
+               store: str | None = None) -> DataFrame:
     """Load a named table with its declared schema; optionally register a view of that name.
 
-    Rows added by intake jobs are part of the table unless ``added`` is false.
+    What jobs have added or built anew below ``store`` (default: the same root) is part of the table
+    unless ``added`` is false.
     """
+    store = store or root
     reader = spark.read.format(fmt).options(**(options or {}))
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(table_path(root, name) if fmt == "parquet" else os.path.join(root, name))
-    if added and fmt == "parquet" and name in ADDED and is_folder(spark, added_path(root, name)):
-        df = df.unionByName(spark.read.schema(schema).parquet(added_path(root, name)).select(*schema.names))
+    added = added and fmt == "parquet"
+    if added and name in REBUILT and is_folder(spark, os.path.join(store, REBUILT[name])):
+        df = reader.load(os.path.join(store, REBUILT[name]))
+    else:
+        df = reader.load(table_path(root, name) if fmt == "parquet" else os.path.join(root, name))
+    if added and name in ADDED and is_folder(spark, added_path(store, name)):
+        df = df.unionByName(spark.read.schema(schema).parquet(added_path(store, name)).select(*schema.names))
     if view:
         df.createOrReplaceTempView(name)
     return df

@@ -1,9 +1,10 @@
 """The review intake stream and the live views fed by it.
 
 Posted reviews are read as a file stream; every micro-batch runs the intake rules
-(``operators.intake.intake_outcomes``) inside ``foreachBatch`` against the stored reviews plus
-everything accepted by earlier batches, so the stored table *is* the state and late posts are
-judged like any other. Each batch writes, as its own ``batch_id`` partition (so a retried
+(``operators.intake.intake_outcomes``) inside ``foreachBatch`` against the pairs of user and item
+reviewed before, so late posts are judged like any other. These pairs (``reviewed_pairs``) are
+gathered from the stored reviews whenever the stream starts, in hash buckets of the user; a batch reads
+only the buckets of its own users and adds what it accepts. Each batch writes, as its own ``batch_id`` partition (so a retried
 batch replaces itself):
 
 * ``accepted``  - accepted posts as review rows (the rows appended to the reviews table),
@@ -17,7 +18,7 @@ partition overwrite), and every rewritten row records the batch applied, so a re
 finds its buckets already updated and adds nothing.
 
 Replayed posts already handled by an earlier batch are skipped by post_id. A single writer is
-assumed, and the tables are re-read for each batch.
+assumed while the stream runs.
 """
 
 from __future__ import annotations
@@ -33,11 +34,12 @@ from shelfwise.streaming.runner import BATCH_COL, read_batches, write_batch
 
 
 STAT_BUCKETS = 64
+PAIR_BUCKETS = 64
 
 
 def _paths(output: str) -> dict[str, str]:
     return {name: os.path.join(output, name) for name in
-            ("accepted", "rejected", "item_deltas", "hourly_deltas", "item_stats", "_checkpoint")}
+            ("accepted", "rejected", "item_deltas", "hourly_deltas", "item_stats", "reviewed_pairs", "_checkpoint")}
 
 
 def reviews_before(spark: SparkSession, root: str, output: str) -> DataFrame:
@@ -46,8 +48,26 @@ def reviews_before(spark: SparkSession, root: str, output: str) -> DataFrame:
     return scan_table(spark, root, "reviews", added=not own)
 
 
-def _bucket(c: str = "item_id") -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(STAT_BUCKETS)).cast("int")
+def _bucket(c: str = "item_id", buckets: int = STAT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def gather_pairs(spark: SparkSession, root: str, output: str) -> None:
+    """Write down which user has reviewed which item, in buckets of the user; ``batch_id`` is -1 for
+    reviews that did not come from this stream."""
+    pairs = reviews_before(spark, root, output).select(*intake.POST_KEYS, F.lit(-1).cast("bigint").alias(BATCH_COL))
+    accepted = read_batches(spark, _paths(output)["accepted"])
+    if accepted is not None:
+        pairs = pairs.unionByName(accepted.select(*intake.POST_KEYS, F.col(BATCH_COL).cast("bigint")))
+    pairs = pairs.withColumn("bucket", _bucket("user_id", PAIR_BUCKETS))
+    (pairs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(_paths(output)["reviewed_pairs"]))
+
+
+def pairs_before(spark: SparkSession, output: str, posts: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs reviewed before a batch, from the buckets of its users alone."""
+    buckets = [r[0] for r in posts.select(_bucket("user_id", PAIR_BUCKETS)).distinct().collect()]
+    pairs = spark.read.parquet(_paths(output)["reviewed_pairs"])
+    return pairs.where(F.col("bucket").isin(buckets) & (F.col(BATCH_COL) < batch_id)).select(*intake.POST_KEYS)
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
@@ -86,11 +106,11 @@ def apply_item_deltas(spark: SparkSession, output: str, deltas: DataFrame, batch
                        path)
 
 
-def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame, batch_id: int) -> None:
+def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame, batch_id: int,
+                  store: str | None = None) -> None:
     """Judge one micro-batch of posts and write its outputs."""
     p = _paths(output)
-    reviews = reviews_before(spark, root, output)
-    members, products = (scan_table(spark, root, n) for n in ("members", "products"))
+    members, products = (scan_table(spark, root, n, store=store) for n in ("members", "products"))
     posts = intake.distinct_posts(posts)
     earlier = [t for t in (read_batches(spark, p["accepted"], before=batch_id),
                            read_batches(spark, p["rejected"], before=batch_id)) if t is not None]
@@ -99,10 +119,7 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
         # Driven by this batch's (small) id set: the growing tables are only scanned past it.
         seen = t.select("post_id").join(ids, "post_id", "left_semi").distinct()
         posts = posts.join(seen, "post_id", "left_anti")
-    stored = reviews.select(*intake.POST_KEYS)
-    accepted_before = read_batches(spark, p["accepted"], before=batch_id)
-    if accepted_before is not None:
-        stored = stored.unionByName(accepted_before.select(*intake.POST_KEYS))
+    stored = pairs_before(spark, output, posts, batch_id)
     outcomes = intake.intake_outcomes(posts, stored, members, products).persist()
     try:
         accepted = outcomes.where("accepted").select(*intake.ACCEPTED_COLUMNS)
@@ -110,6 +127,8 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
         write_batch(outcomes.where("not accepted").select("post_id", "user_id", "item_id", "errors"),
                     p["rejected"], batch_id)
         fresh = read_batches(spark, p["accepted"]).where(F.col(BATCH_COL) == batch_id)
+        (fresh.select(*intake.POST_KEYS, F.col(BATCH_COL).cast("bigint"), _bucket("user_id", PAIR_BUCKETS).alias("bucket"))
+         .coalesce(1).write.mode("append").partitionBy("bucket").parquet(p["reviewed_pairs"]))
         write_batch(fresh.groupBy("item_id").agg(F.count(F.lit(1)).alias("review_count"),
                                                  F.sum("rating").alias("rating_sum"),
                                                  F.count("rating").alias("rating_n")),
@@ -123,23 +142,25 @@ def process_batch(spark: SparkSession, root: str, output: str, posts: DataFrame,
 
 
 def start_review_stream(spark: SparkSession, root: str, output: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
-    """Start the intake stream over ``review_posts`` writing under ``output``."""
+                        available_now: bool = True, store: str | None = None):
+    """Start the intake stream over ``review_posts`` writing under ``output``; ``store`` is where members were
+    added, if not below the same root."""
     checkpoint_root(spark)
+    gather_pairs(spark, root, output)
     init_item_stats(spark, root, output)
     src = stream_table(spark, root, "review_posts", max_files_per_trigger)
     q = (src.writeStream.option("checkpointLocation", _paths(output)["_checkpoint"])
-         .foreachBatch(lambda df, bid: process_batch(df.sparkSession, root, output, df, bid)))
+         .foreachBatch(lambda df, bid: process_batch(df.sparkSession, root, output, df, bid, store)))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
 
 def run_review_stream(spark: SparkSession, root: str, output: str | None = None,
-                      max_files_per_trigger: int | None = None) -> str:
+                      max_files_per_trigger: int | None = None, store: str | None = None) -> str:
     """Handle all posts available. Without ``output`` the accepted reviews become part of the stored ones:
     every job that scans the reviews table reads them too."""
     output = output or os.path.dirname(added_path(root, "reviews"))
-    query = start_review_stream(spark, root, output, max_files_per_trigger)
+    query = start_review_stream(spark, root, output, max_files_per_trigger, store=store)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
