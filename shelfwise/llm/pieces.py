@@ -13,7 +13,7 @@ from shelfwise.llm.rows import append_from_text, documents, ids_and_text
 
 MARK = "▁"     # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 300_000
+CACHED_WORDS, CACHED_LETTERS = 300_000, 8_000_000
 LEARNT_WORDS = 5_000  # encoded in one call: the library's results take over a kilobyte a word until they are packed
 
 
@@ -51,6 +51,7 @@ class PieceCodec:
         self.reference = SentencePieceProcessor(model_proto=model)
         self.mark_id = self.reference.piece_to_id(MARK)
         self.known: dict[str, bytes] = {}
+        self.size = 0  # letters of all known words
         self.odd: dict[str, tuple[bool, bool]] = {}  # words on which the libraries or the decoding differ
 
     @staticmethod
@@ -88,17 +89,20 @@ class PieceCodec:
             [self.reference.encode(w.strip(" ")) for w in words]
         expected = [want or [self.mark_id] for want in expected]
         if encoded != expected or decoded != words:
-            for word, ids, back, want in zip(words, encoded, decoded, expected):
-                if ids != want or back != word:
-                    self.odd[word] = ids == want, back == word
-        self.known.update(zip(words, [array("i", ids).tobytes() for ids in expected]))
+            for i, (word, back, want) in enumerate(zip(words, decoded, expected)):
+                if encoded[i] != want or back != word:
+                    self.odd[word] = encoded[i] == want, back == word
+                    encoded[i] = want
+        self.known.update(zip(words, [array("i", ids).tobytes() for ids in encoded]))
+        self.size += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """Per text: its ids as 32-bit integers, whether both libraries agree, and whether the ids decode
         to the normalised text."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.size > CACHED_LETTERS:
             self.known.clear()
             self.odd.clear()
+            self.size = 0
         split = [self.words(self.normalise(t)) for t in texts]
         fresh = list(set().union(*split) - self.known.keys())
         for lo in range(0, len(fresh), LEARNT_WORDS):
@@ -127,7 +131,8 @@ def read_model(path: str | None = None) -> bytes:
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids, n_ids, agrees, decodes`` for every whole text.
 
-    ``agrees``: SentencePiece gives the same ids for every word (where it does not, its ids are used).
+    The ids are the tokenizers library's. ``agrees``: SentencePiece gives the same ones for every word (a word on
+    which it differs gets its ids).
     ``decodes``: the ids decode to the text as the model normalises it. Null and empty texts have no ids.
     """
     def make():
