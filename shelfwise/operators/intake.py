@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shelfwise.functions.ordering import asc_key, first_by
 from shelfwise.functions.text import is_blank
 from shelfwise.operators.numbering import number_rows
+from shelfwise.operators.ratings import first_written_keys
 
 # An email: no white space, exactly one '@', a non-empty local part, and a domain of
 # non-empty dot-separated labels with at least one dot.
@@ -208,6 +209,27 @@ FROM r WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM reviews s WHERE s.user_id = r.
 """
 
 
+def dump_outcomes(parsed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every line of ``parse_review_lines`` with its ``outcome``: unreadable, repeated or added.
+
+    A review is repeated if its user and item are stored already, or if another line has them too and goes first:
+    one of a file with a smaller name, or written earlier in the same file.
+    """
+    readable = parsed.where("ok")
+    firsts = first_by(readable, POST_KEYS, [F.col("file_name")] + first_written_keys(), ["line_id"]).withColumnRenamed(
+        "line_id", "_first")
+    marked = parsed.join(firsts, POST_KEYS, "left").join(_stored_pairs(reviews, readable), POST_KEYS, "left")
+    new = F.col("_stored").isNull() & (F.col("line_id") == F.col("_first"))
+    return marked.withColumn("outcome", F.when(~F.col("ok"), "unreadable").when(new, "added").otherwise("repeated")).drop(
+        "_first", "_stored")
+
+
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Lines of each dump file by outcome."""
+    return outcomes.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *[
+        F.count_if(F.col("outcome") == kind).alias(kind) for kind in ("unreadable", "repeated", "added")])
+
+
 def signup_outcomes(signups: DataFrame, members: DataFrame) -> DataFrame:
     """Every sign-up with its rejection reasons: validation codes, 'duplicate_signup' for a later
     valid sign-up of the same email, 'email_in_use' for an email a member already holds."""

@@ -6,7 +6,7 @@ item or reviewer holding a large share of the rows costs no more than any other
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfwise.functions.ordering import asc_key, first_by
 
@@ -81,15 +81,19 @@ def approx_item_reviewers(reviews: DataFrame, precision: int = 12) -> DataFrame:
     )
 
 
+def first_written_keys() -> list[Column]:
+    """Sort keys that put the review written first in front: the earliest, ties by the other columns, nulls last."""
+    return (asc_key(F.unix_micros("reviewed_at")) + asc_key("review_text") + asc_key("summary")
+            + asc_key("rating") + asc_key("user_name") + asc_key("helpful"))
+
+
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """One review per exact (user_id, item_id): the first written, all ten columns unchanged.
 
     Earliest ``reviewed_at`` wins (nulls last); ties fall to review_text, summary, rating,
     user_name and helpful, each ascending with nulls last.
     """
-    keys = (asc_key(F.unix_micros("reviewed_at")) + asc_key("review_text") + asc_key("summary")
-            + asc_key("rating") + asc_key("user_name") + asc_key("helpful")
-            + asc_key("user_idx") + asc_key("item_idx"))
+    keys = first_written_keys() + asc_key("user_idx") + asc_key("item_idx")
     payload = [c for c in REVIEW_COLUMNS if c not in ("user_id", "item_id")]
     kept = first_by(reviews, ["user_id", "item_id"], keys, payload)
     return kept.select(*REVIEW_COLUMNS)

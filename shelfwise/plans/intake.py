@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.operators import intake
-from shelfwise.sources.review_dump import load_review_dump as parse_dump
+from shelfwise.sources.review_dump import REVIEW_ROW_COLUMNS, load_review_dump as parse_dump, parse_review_lines, read_dump_files
 from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import refuse_own_input, write_replace
-from shelfwise.sources.tables import scan_table
+from shelfwise.sources.tables import IMPORTED, path_exists, scan_table
 
 
 def load_review_dump(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
@@ -24,6 +24,28 @@ def load_review_dump(spark: SparkSession, root: str, output_root: str | None = N
     return spark.read.parquet(os.path.join(output_root, "reviews.parquet"))
 
 
+def import_review_dumps(spark: SparkSession, root: str, dumps: str, store: str | None = None) -> DataFrame:
+    """Add the reviews of the dump files at ``dumps`` to the stored ones, each user and item once.
+
+    New reviews and unreadable lines are kept below ``store`` (a fresh folder under the checkpoint root when none
+    is given); with the tables' own root they are stored reviews from then on, and a second run adds none.
+    Returns for each file how many lines were unreadable, repeated or added.
+    """
+    store = output_or_scratch(spark, store, "review-import")
+    added = os.path.join(store, IMPORTED["reviews"])
+    run = 1 + (spark.read.parquet(added).agg(F.coalesce(F.max("import_no"), F.lit(0))).first()[0] if path_exists(spark, added) else 0)
+    outcomes = os.path.join(store, "review_imports", "outcomes", f"import_no={run}")
+    parsed = os.path.join(store, "review_imports", "lines", f"import_no={run}")
+    # Lines get their numbers while they are read, so they are written down before they meet each other.
+    parse_review_lines(read_dump_files(spark, dumps)).write.mode("overwrite").parquet(parsed)
+    intake.dump_outcomes(spark.read.parquet(parsed), scan_table(spark, root, "reviews", store=store)).write.mode(
+        "overwrite").partitionBy("outcome").parquet(outcomes)
+    outcomes = spark.read.parquet(outcomes)
+    new = outcomes.where("outcome = 'added'")
+    new.select(*[c for c in REVIEW_ROW_COLUMNS if c != "line_id"]).write.mode("overwrite").parquet(os.path.join(added, f"import_no={run}"))
+    return intake.count_outcomes(outcomes)
+
+
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reasons each posted review fails, if any."""
     return intake.validate_reviews(scan_table(spark, root, "review_posts"))

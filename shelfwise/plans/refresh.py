@@ -20,7 +20,7 @@ from shelfwise.plans.recommendations import publish_als_recommendations
 from shelfwise.plans.similarity import build_similarity_table
 from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import run_timestamp, write_replace
-from shelfwise.sources.tables import ADDED, REBUILT, added_path, path_exists, scan_table
+from shelfwise.sources.tables import ADDED, IMPORTED, REBUILT, added_path, path_exists, scan_table
 from shelfwise.streaming.reviews import run_review_stream
 from shelfwise.streaming.runner import BATCH_COL, read_batches
 
@@ -69,9 +69,12 @@ def keep_similarity(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Replace the similarity table below ``store`` by one that counts every review accepted so far.
 
     The sums behind it are kept in parts, each named for the last batch of accepted reviews it covers. Only the
-    first part reads all ratings against each other; later ones join the new ratings alone.
+    first part reads all ratings against each other; later ones join the new ratings alone. An import of review
+    dumps starts a new first part.
     """
-    parts = os.path.join(store, "rating_products")
+    imported = os.path.join(store, IMPORTED["reviews"])
+    imports = spark.read.parquet(imported).agg(F.max("import_no")).first()[0] if path_exists(spark, imported) else 0
+    parts = os.path.join(store, "rating_products", f"imports={imports or 0}")
     reviews = scan_table(spark, root, "reviews", store=store)
     accepted = read_batches(spark, added_path(store, "reviews"))
     newest = -1 if accepted is None else accepted.agg(F.coalesce(F.max(BATCH_COL), F.lit(-1))).first()[0]

@@ -21,8 +21,8 @@ DUMP_SCHEMA = StructType([StructField(f, StringType(), True) for f in DUMP_FIELD
                          + [StructField(CORRUPT, StringType(), True)])
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
 
-# Inside brackets a line is a list of one object only if nothing follows the object.
-ONE_OBJECT = ArrayType(StructType([StructField("reviewerID", StringType(), True)]))
+# Set into an outer object, a line leaves what stands behind it readable only if it is one whole value.
+WHOLE = StructType([StructField("row_", StringType(), True), StructField("end_", StringType(), True)])
 
 REVIEW_ROW_COLUMNS = ["line_id", "user_id", "item_id", "user_name", "helpful", "review_text", "summary",
                       "rating", "reviewed_at"]
@@ -38,7 +38,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("line_id", "file_name", "line", j.alias("j"))
     ok = (F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
           & F.col("j.reviewerID").isNotNull() & F.col("j.asin").isNotNull()
-          & (F.size(F.from_json(F.concat(F.lit("["), "line", F.lit("]")), ONE_OBJECT, {"allowSingleQuotes": "true"})) == 1))
+          & (F.from_json(F.concat(F.lit('{"row_": '), "line", F.lit(', "end_": 1}')), WHOLE, {"allowSingleQuotes": "true"})["end_"] == "1"))
     helpful = F.transform(F.from_json(F.col("j.helpful"), ArrayType(StringType())), lambda x: x.try_cast("int"))
     return parsed.select(
         "line_id", "file_name", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
@@ -62,9 +62,12 @@ def read_dump_files(spark, path: str) -> DataFrame:
     """Raw lines of review dump files (plain or gzip text, one review per line) as
     (line_id, file_name, line), ready for ``load_review_dump``.
 
-    line_id is unique within one read; for gzip files, which Spark never splits, it is the
-    file's partition number and the line's position in the file, so an unchanged set of files
+    A line ends only at a line feed. A dump kept in several files lies in a folder ``file_name=<its name>``;
+    any other file is a dump of its own. line_id is unique within one read; for gzip files, which Spark never
+    splits, it is the file's partition number and the line's position in the file, so an unchanged set of files
     reads back with the same ids."""
-    raw = spark.read.text(path)
-    return raw.select(F.monotonically_increasing_id().alias("line_id"),
-                      F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    raw = spark.read.text(path, lineSep="\n")
+    name = F.col("_metadata.file_name")
+    if "file_name" in raw.columns:
+        raw, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), F.col("file_name")
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), name.alias("file_name"), F.col("value").alias("line"))

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from urllib.parse import unquote
@@ -17,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.schemas import DERIVED, TABLES
-from shelfwise.sources.tables import ADDED, added_path, full_path, move, path_exists, table_path
+from shelfwise.sources.tables import ADDED, IMPORTED, full_path, move, path_exists, table_path
 
 
 def refuse_own_input(df: DataFrame, path: str, root: str | None = None) -> None:
@@ -63,8 +64,9 @@ def swap_in(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> Non
         df.write.parquet(f"{table_path(root, name)}.{run}")
     for name in tables:
         path = table_path(root, name)
-        if name in ADDED and path_exists(spark, added_path(root, name)):
-            move(spark, added_path(root, name), f"{added_path(root, name)}.until-{run}")
+        for folder in (ADDED.get(name), IMPORTED.get(name)):
+            if folder and path_exists(spark, os.path.join(root, folder)):
+                move(spark, os.path.join(root, folder), os.path.join(root, f"{folder}.until-{run}"))
         move(spark, path, f"{path}.until-{run}")
         move(spark, f"{path}.{run}", path)
 

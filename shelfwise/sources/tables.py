@@ -19,6 +19,7 @@ from shelfwise.schemas import TABLES
 ADDED = {"reviews": "review_intake/accepted", "members": "member_intake/accepted",
          "rec_snapshots": "recommendations", "best_snapshots": "best_items"}
 REBUILT = {"item_neighbors": "item_similarity"}
+IMPORTED = {"reviews": "review_imports/added"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,11 +32,11 @@ def added_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                options: dict | None = None, view: bool = False, added: bool = True,
-               store: str | None = None) -> DataFrame:
+               store: str | None = None, skip: str | None = None) -> DataFrame:
     """Load a named table with its declared schema; optionally register a view of that name.
 
     What jobs have added or built anew below ``store`` (default: the same root) is part of the table
-    unless ``added`` is false.
+    unless ``added`` is false; ``skip`` names one folder of added rows to leave out.
     """
     store = store or root
     reader = spark.read.format(fmt).options(**(options or {}))
@@ -47,8 +48,9 @@ def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         df = reader.load(os.path.join(store, REBUILT[name]))
     else:
         df = reader.load(table_path(root, name) if fmt == "parquet" else os.path.join(root, name))
-    if added and name in ADDED and is_folder(spark, added_path(store, name)):
-        df = df.unionByName(spark.read.schema(schema).parquet(added_path(store, name)).select(*schema.names))
+    for folder in (ADDED.get(name), IMPORTED.get(name)) if added else ():
+        if folder and folder != skip and is_folder(spark, os.path.join(store, folder)):
+            df = df.unionByName(spark.read.schema(schema).parquet(os.path.join(store, folder)).select(*schema.names))
     if view:
         df.createOrReplaceTempView(name)
     return df

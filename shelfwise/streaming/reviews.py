@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.operators import intake
 from shelfwise.session import checkpoint_root, scratch_path
-from shelfwise.sources.tables import added_path, full_path, path_exists, scan_table, stream_table
+from shelfwise.sources.tables import ADDED, added_path, full_path, path_exists, scan_table, stream_table
 from shelfwise.streaming.runner import BATCH_COL, read_batches, write_batch
 
 
@@ -45,7 +45,7 @@ def _paths(output: str) -> dict[str, str]:
 def reviews_before(spark: SparkSession, root: str, output: str) -> DataFrame:
     """The stored reviews without those that the stream at ``output`` itself accepted."""
     own = full_path(spark, _paths(output)["accepted"]) == full_path(spark, added_path(root, "reviews"))
-    return scan_table(spark, root, "reviews", added=not own)
+    return scan_table(spark, root, "reviews", skip=ADDED["reviews"] if own else None)
 
 
 def _bucket(c: str = "item_id", buckets: int = STAT_BUCKETS) -> F.Column:

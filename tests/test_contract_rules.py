@@ -22,11 +22,11 @@ def test_only_written_out_numbers_count(spark):
 
 def test_dump_line_with_text_after_the_object_is_quarantined(spark):
     one = '{"reviewerID": "u", "asin": "i", "overall": 4.0}'
-    lines = [one, one + " " + one, one + " junk}", one + "," + one, one + "  "]
+    lines = [one, one + " " + one, one + " junk}", one + "," + one, one + "  ", one + "]", one + "]]", one + "] junk"]
     df = spark.createDataFrame([(i, "f", t) for i, t in enumerate(lines)], "line_id bigint, file_name string, line string")
     good, bad = load_review_dump(df)
     assert sorted(r.line_id for r in good.collect()) == [0, 4]
-    assert sorted(r.line_id for r in bad.collect()) == [1, 2, 3]
+    assert sorted(r.line_id for r in bad.collect()) == [1, 2, 3, 5, 6, 7]
 
 
 @pytest.mark.parametrize("name", ["review_posts", "http_requests"])

@@ -1,6 +1,7 @@
 import pytest
 
 from shelfwise.operators import feeds
+from shelfwise.operators.catalog import item_facts
 from shelfwise.plans import feeds as plan
 from tests.oracle import assert_same
 
@@ -18,6 +19,6 @@ def test_member_without_reviews_gets_no_similar_rows(spark):
     members = spark.createDataFrame([("a@x.io", "Ann", 1)], "user_id string, user_name string, user_idx int")
     reviews = spark.createDataFrame([("b@x.io", "i1", 3.0, None)],
                                     "user_id string, item_id string, rating double, reviewed_at timestamp")
-    products = spark.createDataFrame([("i1", "T1"), ("i2", "T2")], "item_id string, title string")
+    products = spark.createDataFrame([("i1", 1, "T1"), ("i2", 2, "T2")], "item_id string, item_idx int, title string")
     nb = spark.createDataFrame([("i1", "i2", 0.5)], "item_id string, other_item_id string, similarity double")
-    assert feeds.similar_to_last_review(members, reviews, products, nb).count() == 0
+    assert feeds.similar_to_last_review(members, reviews, nb, item_facts(products, reviews)).count() == 0

@@ -43,9 +43,10 @@ def test_suggest_orderings(spark):
     prods = _products(spark, ["garden birds", "river", "river fishing guide", "silver coins", "zzkvq"])
     got = search.suggest_titles(_queries(spark, ["river"]), prods).orderBy("position").collect()
     assert [r.title for r in got] == ["river", "river fishing guide"]
-    prods = _products(spark, ["fishing boats", "river fishing", "driver manual", "fishing river", "river"])
-    got = search.suggest_titles(_queries(spark, ["river%20fishing"]), prods).orderBy("position").collect()
-    assert {r.title for r in got[:2]} == {"river fishing", "fishing river"}
+    # A repeated term counts more, equal scores fall back to the title, and titles without terms never match.
+    prods = _products(spark, ["owl", "owl owl", "the owl z", "the owl a", "...", ""])
+    got = search.suggest_titles(_queries(spark, ["owl"]), prods).orderBy("position").collect()
+    assert [r.title for r in got] == ["owl owl", "owl", "the owl a", "the owl z"]
 
 
 def test_search_and_blank(spark):
