@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shelfwise.plans import (catalog, encoding, feeds, intake, logs, ratings, recommendations, refresh, search,
-                             similarity)
+                             similarity, visits)
 from shelfwise.streaming import logs as log_streams
 from shelfwise.streaming import reviews as review_streams
 
@@ -36,6 +36,7 @@ JOBS = {
     "pearson_similarity": similarity.pearson_similarity, "build_similarity_table": similarity.build_similarity_table,
     "als_train": recommendations.als_train, "publish_als_recommendations": recommendations.publish_als_recommendations,
     "recommend_from_saved_model": recommendations.recommend_from_saved_model,
+    "evaluate_recommenders": recommendations.evaluate_recommenders, "tune_factor_model": recommendations.tune_factor_model,
     # Encoding
     "encode_items": encoding.encode_items, "encode_users": encoding.encode_users, "encode_ids": encoding.encode_ids,
     "extend_user_dictionary": encoding.extend_user_dictionary,
@@ -44,13 +45,16 @@ JOBS = {
     "user_activity": feeds.user_activity, "recommended_items": feeds.recommended_items,
     "similar_to_last_review": feeds.similar_to_last_review, "home_feed": feeds.home_feed,
     "recommendation_coverage": feeds.recommendation_coverage,
+    # Visits
+    "search_click_through": visits.search_click_through, "section_click_through": visits.section_click_through,
+    "browsing_recommendations": visits.browsing_recommendations,
     # Search
     "clean_queries": search.clean_queries, "text_postings": search.text_postings,
     "suggest_titles": search.suggest_titles, "search_items": search.search_items,
     "rank_by_edit_distance": search.rank_by_edit_distance, "zero_result_queries": search.zero_result_queries,
     "popular_queries": search.popular_queries,
     # Intake and logs
-    "load_review_dump": intake.load_review_dump, "validate_reviews": intake.validate_reviews,
+    "load_review_dump": intake.load_review_dump, "import_review_dumps": intake.import_review_dumps, "validate_reviews": intake.validate_reviews,
     "validate_users": intake.validate_users, "reject_duplicate_reviews": intake.reject_duplicate_reviews,
     "enrich_new_reviews": intake.enrich_new_reviews, "register_users": intake.register_users,
     "request_log_records": logs.request_log_records, "request_log_lines": logs.request_log_lines,
@@ -63,7 +67,8 @@ JOBS = {
     "trending_items_stream": review_streams.trending_items_stream,
     "publish_log_stream": log_streams.publish_log_stream, "request_log_stream": log_streams.request_log_stream,
     "request_rate_windows": log_streams.request_rate_windows,
-    "nightly_refresh": refresh.nightly_refresh,
+    "nightly_refresh": refresh.nightly_refresh, "daily_home_pages": refresh.daily_home_pages,
+    "intake_to_feed": refresh.intake_to_feed,
 }
 
 

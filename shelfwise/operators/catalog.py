@@ -89,7 +89,7 @@ def lookup_items(queries: DataFrame, products: DataFrame, value_col: str = "quer
     values = asked.select("value").distinct()
     by_id = products.select(F.col("item_id").alias("value"), F.col("item_id").alias("id_item"),
                             F.col("title").alias("id_title"))
-    by_title = (products.where(F.col("title").isNotNull())
+    by_title = (items_by_keys(products, values.select(F.col("value").alias("title")), "title")
                 .groupBy(F.col("title").alias("value")).agg(F.min("item_id").alias("title_item")))
     resolved = (values.join(by_id, "value", "left").join(by_title, "value", "left")
                 .select(

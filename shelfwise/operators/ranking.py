@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfwise.functions.ordering import asc_key, desc_key, desc_time_key, first_by
-from shelfwise.operators.catalog import CATALOG_DETAILS
+from shelfwise.operators.catalog import attach_catalog
 from shelfwise.operators.numbering import number_rows
 from shelfwise.operators.ratings import item_rating_stats
 
@@ -24,7 +24,7 @@ def best_items(reviews: DataFrame, products: DataFrame, minimum_count: int = 10,
            .where(F.col("review_count") >= minimum_count)
            .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("review_count").desc(), F.col("item_id").asc())
            .limit(limit))
-    return products.select("item_id", *CATALOG_DETAILS).join(F.broadcast(top), "item_id").select(*BEST_ITEM_COLUMNS)
+    return attach_catalog(F.broadcast(top), products).select(*BEST_ITEM_COLUMNS)
 
 
 BEST_ITEMS_SQL = """

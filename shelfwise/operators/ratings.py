@@ -123,7 +123,7 @@ def unique_ratings(reviews: DataFrame) -> DataFrame:
     reviewed_at (nulls last), ties to the smaller rating."""
     rated = reviews.where(F.col("rating").isNotNull())
     keys = asc_key(F.unix_micros("reviewed_at")) + [F.col("rating")]
-    return first_by(rated, ["user_id", "item_id"], keys, ["rating"])
+    return rating_triples(first_by(rated, ["user_id", "item_id"], keys, ["rating"]))
 
 
 UNIQUE_RATINGS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import encoding as enc
 from shelfwise.session import output_or_scratch
-from shelfwise.sources.sinks import swap_in, write_replace
+from shelfwise.sources.sinks import swap_in, upsert, write_replace
 from shelfwise.sources.tables import full_path, scan_table, table_path
 
 
@@ -67,7 +67,9 @@ def align_member_ids(spark: SparkSession, root: str, output_root: str | None = N
     aligned = write_replace(enc.align_member_ids(members, scan_table(spark, root, "reviews")),
                             os.path.join(output_root, "member_ids.parquet"), root=root)
     aligned = spark.read.parquet(aligned)
-    store_tables(spark, root, output_root, {"members": aligned.select(*members.columns)})
+    changed = aligned.where("NOT user_idx <=> old_user_idx").select("user_id").distinct()
+    rows = aligned.join(changed, "user_id", "left_semi").select(*members.columns)
+    store_tables(spark, root, output_root, {"members": upsert(members, rows, ["user_id"])})
     return aligned.select("user_id", "user_idx", "old_user_idx", "source")
 
 
