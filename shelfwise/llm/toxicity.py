@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.rows import append_from_text, documents, settle
@@ -31,13 +33,17 @@ def read_text(text: bytes | None) -> tuple[set[bytes], list[float]]:
 class Features:
     """Rows of word marks, held as (row, word) pairs, and of a few dense columns, the last of them 1."""
 
-    def __init__(self, rows: list[tuple], words: dict[bytes, int]):
+    def __init__(self, n_words: int, counts: np.ndarray, word: np.ndarray, shapes: np.ndarray):
+        self.n_words, self.word = n_words, word
+        self.row = np.repeat(np.arange(len(counts)), counts)
+        self.dense = np.hstack([shapes.reshape(len(counts), SHAPES), np.ones((len(counts), 1))])
+
+    @classmethod
+    def of(cls, rows: list[tuple], words: dict[bytes, int]) -> Features:
+        """From ``read_text`` of some texts."""
         found = [[words[w] for w in r[0] if w in words] for r in rows]
-        self.n_words = len(words)
-        self.row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
-        self.word = np.array([w for f in found for w in f], np.int64)
-        shapes = np.array([r[1] for r in rows], float).reshape(len(rows), SHAPES)
-        self.dense = np.hstack([shapes, np.ones((len(rows), 1))])
+        return cls(len(words), np.array([len(f) for f in found], np.int64), np.array([w for f in found for w in f], np.int64),
+                   np.array([r[1] for r in rows], float))
 
     def add(self, column: np.ndarray) -> None:
         self.dense = np.hstack([self.dense[:, :-1], column[:, None], self.dense[:, -1:]])
@@ -94,12 +100,29 @@ class ToxicityChain:
     weights: list[np.ndarray]
 
     def score(self, rows: list[tuple]) -> np.ndarray:
-        x = Features(rows, self.words)
+        x = Features.of(rows, self.words)
         for w in self.weights:
             x.add(chance(x.times(w)))
         return x.dense[:, SHAPES:-1]
 
 
+def numbered_words(seen: DataFrame, words: list[bytes], ys: list[str]) -> pa.Table:
+    """The rows of ``seen`` in a fixed order, with the places of their words in ``words``, as compact columns."""
+    def number(batches):
+        known = pa.array(words, pa.binary())
+        for batch in batches:
+            at = pc.index_in(batch.column(0).flatten(), value_set=known)
+            owner = pc.list_parent_indices(batch.column(0)).filter(at.is_valid())
+            ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), at.drop_null())
+            yield pa.RecordBatch.from_arrays([lists, *batch.columns[1:]], ["words", *batch.schema.names[1:]])
+
+    id_type = dict(seen.dtypes)["label_id"]
+    columns = f"words array<int>, shape array<double>, label_id {id_type}, " + ", ".join(f"{y} double" for y in ys)
+    return (seen.select("words", "shape", "label_id", *ys).mapInArrow(number, columns)
+            .orderBy(F.xxhash64("label_id"), "label_id", "shape").drop("label_id").toArrow())
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_rows: int = 20_000,
               folds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
     """Learn the chain from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
@@ -107,7 +130,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
     ``labels`` has the id and a 0/1 column per category; rows with a null in any are passed over,
     and a repeated id counts as 1 where any of its rows does. So do equal texts, which are one piece of
     evidence however often they were copied. All words that tell a category apart by more than
-    chance (chi-squared) become features. While learning, later models read out-of-fold
+    chance (chi-squared, which needs a word in at least five texts) become features. While learning, later models read out-of-fold
     probabilities of the earlier categories, so they see errors like those on new documents.
     Without labelled documents every probability is near 0.
     """
@@ -141,15 +164,14 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_row
             for row in by_word.where(gain > CHANCE).orderBy("word").select("word").collect():
                 words.setdefault(bytes(row[0]), len(words))
     chain = ToxicityChain(list(categories), words, [])
-    # As strings: Spark hashes those when it intersects arrays, and compares binary values pair by pair.
-    known = F.split(F.lit(" ".join(w.decode() for w in words)), " ") if words else F.array().cast("array<string>")
-    rows = seen.select("label_id", F.array_intersect(F.col("words").cast("array<string>"), known).alias("words"), "shape", *ys).orderBy(
-        F.xxhash64("label_id"), "label_id", "shape").collect()
-    x = Features([([w.encode() for w in r["words"]], r["shape"]) for r in rows], words)
+    rows = numbered_words(seen, list(words), ys)
+    found, shapes = (rows[c].combine_chunks() for c in ("words", "shape"))
+    x = Features(len(words), np.asarray(found.value_lengths(), np.int64), found.flatten().to_numpy().astype(np.int64),
+                 shapes.flatten().to_numpy())
     fold = np.arange(len(rows)) % folds
     for y in ys:
-        target = np.array([r[y] for r in rows])
-        if not rows:
+        target = rows[y].to_numpy()
+        if not len(rows):
             chain.weights.append(np.append(np.zeros(len(words) + x.dense.shape[1] - 1), -30.0))
             x.add(np.zeros(0))
             continue
