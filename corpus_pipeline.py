@@ -1,8 +1,8 @@
 """Prepare the document corpus for training, one stage after the other.
 
 Each stage is ``(name, function)``; the function takes ``(spark, docs, root)`` and returns what it
-keeps. ``run`` writes each stage's result to the shared scratch folder and reads it again, so a
-failed stage restarts from the one before.
+keeps. ``run`` writes each stage's result to a fresh shared scratch folder and reads it again, so a lost
+executor costs work of the current stage only.
 """
 
 from __future__ import annotations
