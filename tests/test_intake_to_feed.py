@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import als, feeds as feed_ops, intake, similarity
+from shelfwise.operators import als, feeds as feed_ops, similarity
 from shelfwise.operators.catalog import item_facts
 from shelfwise.plans import refresh
 from shelfwise.plans.feeds import home_feed
@@ -16,27 +16,6 @@ from shelfwise.sources.tables import added_path, scan_table
 from shelfwise.streaming import reviews as review_streams
 from tests.oracle import assert_same
 
-# The whole path as one query: `everyone` are members with new accounts, `every_review` includes accepted posts.
-FEED_AFTER_INTAKE_SQL = f"""
-WITH valid AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY submitted_at, signup_id) AS rn FROM signups
-               WHERE regexp_full_match(email, '[^\\s@]+@[^\\s@.]+(\\.[^\\s@.]+)+') AND length(user_name) BETWEEN 4 AND 25),
-everyone AS (SELECT user_id, user_name, user_idx FROM members UNION ALL
-             SELECT email, user_name, NULL FROM valid WHERE rn = 1 AND email NOT IN (SELECT user_id FROM members)),
-accepted AS ({intake.ACCEPTED_REVIEWS_SQL.replace("JOIN members m", "JOIN everyone m")}),
-every_review AS (SELECT user_id, item_id, rating, reviewed_at FROM reviews UNION ALL
-                 SELECT user_id, item_id, rating, reviewed_at FROM accepted),
-near AS ({re.sub(r"FROM reviews", "FROM every_review", similarity.SIMILARITY_TABLE_SQL)}),
-seed AS (SELECT user_id, item_id AS seed_item_id,
-                row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC NULLS LAST, item_id) AS rn FROM every_review),
-place AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, other_item_id) AS position FROM near),
-s AS (SELECT item_id, count(*) AS n, avg(rating) AS a FROM every_review GROUP BY item_id)
-SELECT seed.user_id, seed_item_id, CAST(position AS INTEGER) AS position, p.item_id, p.title, similarity, s.n AS review_count, s.a AS avg_rating
-FROM seed JOIN products sp ON sp.item_id = seed_item_id JOIN place ON place.item_id = seed_item_id AND position <= 10
-JOIN products p ON p.item_id = other_item_id JOIN s ON s.item_id = p.item_id
-WHERE seed.rn = 1 AND seed.user_id IN (SELECT user_id FROM accepted)
-"""
-
-
 @pytest.fixture
 def own_copy(sf_small):
     root = tempfile.mkdtemp(prefix="own-tables-")
@@ -48,7 +27,7 @@ def own_copy(sf_small):
 @pytest.mark.parametrize("root_name", ["sf_small", "sf_odd"])
 def test_feed_after_intake_matches_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
-    assert_same(refresh.intake_to_feed(spark, root), root, FEED_AFTER_INTAKE_SQL)
+    assert_same(refresh.intake_to_feed(spark, root), root, refresh.FEED_AFTER_INTAKE_SQL)
 
 
 def test_second_intake_adds_nothing_and_later_posts_are_folded_in(spark, own_copy):
