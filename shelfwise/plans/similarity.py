@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import similarity as sim
+from shelfwise.operators import nearest, similarity as sim
 from shelfwise.operators.ratings import unique_ratings
 from shelfwise.session import output_or_scratch
 from shelfwise.sources.sinks import write_replace
@@ -31,6 +31,11 @@ def pearson_similarity(spark: SparkSession, root: str) -> DataFrame:
     return sim.item_similarity(unique_ratings(scan_table(spark, root, "reviews")), "pearson")
 
 
+def approx_similar_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's ten most similar items by cosine, at a cost that grows with the ratings and not with their pairs."""
+    return nearest.approx_similar_items(unique_ratings(scan_table(spark, root, "reviews")))
+
+
 def build_similarity_table(spark: SparkSession, root: str, method: str = "cosine", k: int = 10,
                            output: str | None = None) -> DataFrame:
     """The daily top-``k`` neighbour table, replacing the stored table at ``output`` (a fresh
