@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import search
+from shelfwise.session import output_or_scratch
+from shelfwise.sources.sinks import write_replace
 from shelfwise.sources.tables import scan_table
 
 
@@ -18,9 +22,22 @@ def text_postings(spark: SparkSession, root: str) -> DataFrame:
     return search.text_postings(scan_table(spark, root, "products"))
 
 
-def suggest_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Ten best-matching distinct titles per search."""
-    return search.suggest_titles(scan_table(spark, root, "search_queries"), scan_table(spark, root, "products"))
+def index_titles(spark: SparkSession, root: str, output: str | None = None) -> str:
+    """Store what title suggestions read of the catalog at ``output`` (a fresh folder under the checkpoint root when
+    none is given), replacing an older index there. Returns the folder."""
+    output = output_or_scratch(spark, output, "title-index")
+    postings = os.path.join(output, "postings")
+    write_replace(search.title_postings(scan_table(spark, root, "products")), postings, root=root)
+    write_replace(search.best_gains(spark.read.parquet(postings)), os.path.join(output, "gains"), root=root)
+    return output
+
+
+def suggest_titles(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Ten best-matching distinct titles per search, from the ``index`` that ``index_titles`` stored; without one, the
+    catalog is indexed first."""
+    index = index or index_titles(spark, root)
+    postings, gains = (spark.read.parquet(os.path.join(index, part)) for part in ("postings", "gains"))
+    return search.suggest_from_postings(scan_table(spark, root, "search_queries"), postings, gains)
 
 
 def search_items(spark: SparkSession, root: str, page: int = 1) -> DataFrame:

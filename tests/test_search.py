@@ -49,6 +49,25 @@ def test_suggest_orderings(spark):
     assert [r.title for r in got] == ["owl owl", "owl", "the owl a", "the owl z"]
 
 
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_suggestions_equal_scoring_every_title(spark, k):
+    # Made-up titles: "the" is in all of them, rarer words in fewer, some twice.
+    titles = [f"the {'tale ' * (i % 3)}{'owl ' if i % 7 == 0 else ''}{'sea ' if i % 11 == 0 else ''}{i}" for i in range(300)]
+    prods = _products(spark, titles)
+    asked = _queries(spark, ["the", "the owl", "tale of the sea", "owl sea", "the 7", "zebra", "the tale the owl"])
+    postings = search.title_postings(prods)
+    scores = {}
+    gains = {(r.term, r.title): r.gain for r in postings.collect()}
+    for q in asked.collect():
+        for title in titles:
+            found = [gains[t, title] for t in set(q.query.split()) if (t, title) in gains]
+            if found:
+                scores.setdefault(q.query_id, []).append((-round(sum(found), 9), title))
+    want = {(q, place): title for q, found in scores.items() for place, (_, title) in enumerate(sorted(found)[:k], 1)}
+    got = search.suggest_from_postings(asked, postings, search.best_gains(postings), k)
+    assert {(r.query_id, r.position): r.title for r in got.collect()} == want
+
+
 def test_search_and_blank(spark):
     prods = _products(spark, [f"test_title {i}" for i in range(10)])
     got = search.search_items(_queries(spark, ["test_title", "brazil", " "]), prods).collect()
