@@ -20,6 +20,8 @@ from shelfwise.llm.rows import documents, ids_and_text, in_slices, settle, shuff
 ANCHOR = 20            # bytes of an anchor
 STEP = 1 << 20         # windows looked at together
 LOW = (1 << 40) - 1    # bits of an anchor's hash kept beside its bucket
+BUCKET_TEXT = 2 << 20  # bytes of text for each bucket
+CROWD = 100_000        # different surroundings of one anchor that are compared in one task
 BYTE_HASH = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,7 +55,8 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def snippets(text: bytes, least: int, bucket_bits: int):
-    """``(anchor, start, end)`` arrays, in blocks: runs of windows that name the same anchor.
+    """``(anchor, start, end, ends)`` arrays, in blocks: runs of windows that name the same anchor, and a hash of the
+    first and last bytes of each run.
 
     One anchor serves at most as many windows as it has places in them; in text that repeats itself, equal
     anchors follow each other, and their run is cut into pieces of that length.
@@ -62,7 +65,8 @@ def snippets(text: bytes, least: int, bucket_bits: int):
     with np.errstate(over="ignore"):
         for lo in range(0, len(text) - least + 1, STEP):
             data = np.frombuffer(text, np.uint8, min(STEP + least - 1, len(text) - lo), lo)
-            low = window_minima(anchor_hashes(data), places)
+            hashes = anchor_hashes(data)
+            low = window_minima(hashes, places)
             start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
             run = np.diff(np.append(start, len(low)))
             cuts = -(-run // places)
@@ -73,7 +77,8 @@ def snippets(text: bytes, least: int, bucket_bits: int):
             # The low bits pick the bucket: as a minimum, an anchor's high bits are mostly zero.
             bucket = anchor & np.uint64((1 << bucket_bits) - 1)
             anchor = (bucket << np.uint64(40)) | ((anchor >> np.uint64(bucket_bits)) & np.uint64(LOW))
-            yield anchor.astype(np.int64), start + lo, end + lo
+            ends = hashes[start] ^ (hashes[end - ANCHOR] >> np.uint64(1))
+            yield anchor.astype(np.int64), start + lo, end + lo, ends
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -93,43 +98,58 @@ def anchors_by_bucket(least: int, bucket_bits: int):
     """Task function: all anchors of a batch of texts, as one packed row per bucket."""
     def run(batches):
         for batch in in_slices(batches, 3000):
-            anchors, ids = [], []
+            anchors, ids, around = [], [], []
             for doc_id, skip, text in zip(*[c.to_pylist() for c in batch.columns]):
                 if not skip and text is not None and len(text) >= least:
-                    for anchor, _, _ in snippets(text, least, bucket_bits):
-                        anchor = np.unique(anchor)
+                    for anchor, _, _, ends in snippets(text, least, bucket_bits):
+                        anchor, first = np.unique(anchor, return_index=True)
                         anchors.append(anchor)
+                        around.append(ends[first])
                         ids.append(np.full(len(anchor), doc_id, np.int64))
             if not anchors:
                 continue
             anchor, doc = np.concatenate(anchors), np.concatenate(ids)
             order = np.argsort(anchor, kind="stable")
-            anchor, doc = anchor[order], doc[order]
+            anchor, doc, around = anchor[order], doc[order], np.concatenate(around)[order]
             bucket = anchor >> 40
             cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])).tolist() + [len(bucket)]
-            low, wide = pack(anchor, 5), pack(doc, 8)
+            columns = {"anchors": pack(anchor, 5), "ids": pack(doc, 8), "around": pack(around, 3)}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[cuts[:-1]], pa.int64()),
-                 pa.array([low[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.array([wide[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                names=["bucket", "anchors", "ids"])
+                [pa.array(bucket[cuts[:-1]], pa.int64())]
+                + [pa.array([c[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns.values()],
+                names=["bucket", *columns])
     return run
 
 
-def shared_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """The (document, anchor) pairs of one bucket whose anchor occurs in several documents."""
-    anchor = np.concatenate([unpack(b, 5) for b in table.column("anchors").to_pylist()])
-    doc = np.concatenate([unpack(b, 8) for b in table.column("ids").to_pylist()])
-    order = np.argsort(anchor, kind="stable")
-    anchor, doc = anchor[order], doc[order]
-    first = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-    heads = np.flatnonzero(first)
-    several = (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads))[np.cumsum(first) - 1]
-    return pa.table({"doc_id": pa.array(doc[several]), "anchor": pa.array(anchor[several] | (key[0].as_py() << 40))})
+def shared_anchors(crowd: int):
+    """Group function: the (document, anchor) pairs of one bucket whose anchor occurs in several documents.
+
+    Anchors with more than ``crowd`` different surroundings are returned inverted, below zero.
+    """
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        anchor, doc, around = (np.concatenate([unpack(b, width) for b in table.column(name).to_pylist()])
+                               for name, width in (("anchors", 5), ("ids", 8), ("around", 3)))
+        order = np.argsort(anchor, kind="stable")
+        anchor, doc, around = anchor[order], doc[order], around[order]
+        first = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        heads = np.flatnonzero(first)
+        several = (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads))[np.cumsum(first) - 1]
+        anchor |= key[0].as_py() << 40
+        ends = np.append(heads[1:], len(anchor))
+        for a, b in zip(*[x[ends - heads > crowd].tolist() for x in (heads, ends)]):
+            if len(np.unique(around[a:b])) > crowd:
+                anchor[a:b] = ~anchor[a:b]
+        return pa.table({"doc_id": pa.array(doc[several]), "anchor": pa.array(anchor[several])})
+    return run
 
 
 def snippets_to_compare(least: int, bucket_bits: int):
-    """Task function: the text around shared anchors; equal snippets of a few texts share one row."""
+    """Task function: the text around shared anchors; equal snippets of a few texts share one row.
+
+    Around a crowded anchor, every window is a snippet of its own and goes to the bucket that its own bytes name.
+    """
+    mask = (1 << bucket_bits) - 1
+
     def run(batches):
         for batch in in_slices(batches):
             where: dict[tuple[int, bytes], list[int]] = {}
@@ -138,9 +158,15 @@ def snippets_to_compare(least: int, bucket_bits: int):
                 if not shared.is_valid or text is None:
                     continue
                 mark, wanted = zlib.crc32(text), shared.values.to_numpy()
-                for anchor, start, end in snippets(text, least, bucket_bits):
+                crowded = ~wanted[wanted < 0]
+                for anchor, start, end, _ in snippets(text, least, bucket_bits):
                     hit = np.isin(anchor, wanted)
-                    for b, s, e in zip((anchor[hit] >> 40).tolist(), start[hit].tolist(), end[hit].tolist()):
+                    found = list(zip((anchor[hit] >> 40).tolist(), start[hit].tolist(), end[hit].tolist()))
+                    if len(crowded):
+                        hit = np.isin(anchor, crowded)
+                        found += [(zlib.crc32(text[p:p + least]) & mask, p, p + least)
+                                  for s, e in zip(start[hit].tolist(), end[hit].tolist()) for p in range(s, e - least + 1)]
+                    for b, s, e in found:
                         where.setdefault((b, text[s:e]), []).append(len(docs))
                         docs.append(doc_id)
                         marks.append(mark)
@@ -261,22 +287,26 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[list[tuple
     return [tuple(r) for r in runs], b"".join(kept + [text[at:]])
 
 
-def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                 crowd: int = CROWD) -> DataFrame:
     """For every row, the byte spans that also occur in a document with a smaller id, and what remains.
 
     A span is covered by strings of ``least`` bytes that start in a smaller document as well. Returns ``doc_id,
     n_bytes, removed (array of start, end), kept`` (the remaining bytes). Whole copies count as one text of
     their smallest document while searching. A null text is empty; a row with a null id keeps its text and
-    takes nothing from others. Rows that share an id are compared with other ids only.
+    takes nothing from others. Rows that share an id are compared with other ids only. ``crowd`` bounds how many
+    different surroundings of one common phrase meet in one task; it doesn't change the result.
     """
     if least < 2 * ANCHOR:
         raise ValueError(f"repeats are at least {2 * ANCHOR} bytes long")
     width = shuffle_width(docs.sparkSession)
-    bits = max(8, (2 * width - 1).bit_length())  # small buckets, two or more to a task
     rows = ids_and_text(docs, id_col, text_col).select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     digests = settle(rows.where("doc_id is not null").select(
-        "doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).distinct())
+        "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")).distinct())
+    total = digests.agg(F.sum("size")).first()[0] or 0
+    # Small buckets: two or more to a task, and more of them as the text grows.
+    bits = min(23, max(8, (2 * width - 1).bit_length(), (total // BUCKET_TEXT).bit_length()))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = settle(digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "digest"))
     # One exchange of the texts by id serves all three reads below.
@@ -286,8 +316,8 @@ def find_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_
     texts = by_id.join(known, "doc_id", "left").select("doc_id", "text", copied.alias("copied"))
 
     anchors = (texts.select("doc_id", (F.col("copied") | F.col("doc_id").isNull()).alias("skip"), "text")
-               .mapInArrow(anchors_by_bucket(least, bits), "bucket bigint, anchors binary, ids binary"))
-    shared = (anchors.groupBy("bucket").applyInArrow(shared_anchors, "doc_id bigint, anchor bigint")
+               .mapInArrow(anchors_by_bucket(least, bits), "bucket bigint, anchors binary, ids binary, around binary"))
+    shared = (anchors.groupBy("bucket").applyInArrow(shared_anchors(crowd), "doc_id bigint, anchor bigint")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     around = (texts.join(shared, "doc_id", "left").select("doc_id", "text", F.when(~F.col("copied"), F.col("shared")).alias("shared"))
               .mapInArrow(snippets_to_compare(least, bits),
