@@ -113,7 +113,7 @@ def anchors_by_bucket(least: int, bucket_bits: int):
             anchor, doc, around = anchor[order], doc[order], np.concatenate(around)[order]
             bucket = anchor >> 40
             cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])).tolist() + [len(bucket)]
-            columns = {"anchors": pack(anchor, 5), "ids": pack(doc, 8), "around": pack(around, 3)}
+            columns = {"anchors": pack(anchor, 5), "ids": pack(doc, 8), "around": pack(around, 2)}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cuts[:-1]], pa.int64())]
                 + [pa.array([c[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns.values()],
@@ -124,11 +124,14 @@ def anchors_by_bucket(least: int, bucket_bits: int):
 def shared_anchors(crowd: int):
     """Group function: the (document, anchor) pairs of one bucket whose anchor occurs in several documents.
 
-    Anchors with more than ``crowd`` different surroundings are returned inverted, below zero.
+    Anchors with more than about ``crowd`` different surroundings are returned inverted, below zero. Surroundings are
+    known by 16-bit hashes, of which so many would fill the share ``taken``.
     """
+    taken = -np.expm1(-crowd / (1 << 16))
+
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         anchor, doc, around = (np.concatenate([unpack(b, width) for b in table.column(name).to_pylist()])
-                               for name, width in (("anchors", 5), ("ids", 8), ("around", 3)))
+                               for name, width in (("anchors", 5), ("ids", 8), ("around", 2)))
         order = np.argsort(anchor, kind="stable")
         anchor, doc, around = anchor[order], doc[order], around[order]
         first = np.concatenate([[True], anchor[1:] != anchor[:-1]])
@@ -137,7 +140,7 @@ def shared_anchors(crowd: int):
         anchor |= key[0].as_py() << 40
         ends = np.append(heads[1:], len(anchor))
         for a, b in zip(*[x[ends - heads > crowd].tolist() for x in (heads, ends)]):
-            if len(np.unique(around[a:b])) > crowd:
+            if len(np.unique(around[a:b])) > taken * (1 << 16):
                 anchor[a:b] = ~anchor[a:b]
         return pa.table({"doc_id": pa.array(doc[several]), "anchor": pa.array(anchor[several])})
     return run
