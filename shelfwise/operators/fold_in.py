@@ -15,6 +15,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.operators.als import RANK, REG_PARAM
+from shelfwise.operators.best_items import best_items
 from shelfwise.operators.encoding import fit_index
 from shelfwise.session import checkpoint_root
 
@@ -80,7 +81,7 @@ def update_members(ratings: DataFrame, bundle: str, path: str, k: int = 10) -> D
     solved = solve_members(ratings, vectors).checkpoint()
     members = solved.join(fit_index(solved, "user_id", "user_idx").select("user_id", "user_idx"), "user_id").checkpoint()
     model = model_with_members(bundle, members.withColumnRenamed("user_idx", "id"), path)
-    lists = name_recommendations(model.recommendForAllUsers(k), vectors)
+    lists = name_recommendations(best_items(model.userFactors, model.itemFactors, k), vectors)
     items = vectors.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features",
                            F.lit(None).cast("array<struct<item_id:string,score:double>>").alias("recommendations"))
     return items.unionByName(members.join(lists, "user_idx").select(
