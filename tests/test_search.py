@@ -118,3 +118,11 @@ def test_edit_distance_matches_brute_force(spark, request, root_name):
         for pos, t in enumerate(ranked, 1):
             want[(r.query_id, pos)] = (t, _levenshtein(v, t))
     assert got == want
+
+
+def test_blocks_of_the_catalog_give_one_ranking(spark, sf_small):
+    """Each block passes on only its best items; pages and match counts are those of the whole catalog."""
+    queries, products = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("search_queries", "products"))
+    rows = lambda **options: sorted((r.query_id, r.position, r.item_id, round(r.score, 9), r.total_matches)
+                                    for r in search.search_items(queries, products, page=2, page_size=3, **options).collect())
+    assert rows(block_items=7) == rows() != []
