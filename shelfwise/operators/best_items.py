@@ -7,14 +7,19 @@ the smaller the share that can still win. Members and items meet in parts of bou
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.session import checkpoint_root
 
+# Executors need not have this library installed: its functions travel with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LONGEST = 16384
 USER_PART, ITEM_PART, TILE, CHUNK = 32768, 65536, 256, 4096
 SLACK = 1e-5  # relative rounding error of single precision products
