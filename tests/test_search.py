@@ -68,6 +68,28 @@ def test_suggestions_equal_scoring_every_title(spark, k):
     assert {(r.query_id, r.position): r.title for r in got.collect()} == want
 
 
+def test_equally_good_titles_take_few_rows(spark, monkeypatch):
+    # Made-up titles that all match equally well: only the first ten by title may leave the scoring step.
+    prods = _products(spark, [f"owl sea {i:04d}" for i in range(2000)])
+    scored, rank = [], search._top_per_value
+    monkeypatch.setattr(search, "_top_per_value", lambda found, *a: scored.append(found.count()) or rank(found, *a))
+    got = search.suggest_titles(_queries(spark, ["owl", "sea owl", "Owl", "0007 owl"]), prods).collect()
+    assert scored[0] <= 3 * 10
+    first = [f"owl sea {i:04d}" for i in range(10)]
+    want = {0: first, 1: first, 2: first, 3: ["owl sea 0007"] + [t for t in first if t != "owl sea 0007"]}
+    assert {q: [r.title for r in sorted(got, key=lambda r: r.position) if r.query_id == q] for q in want} == want
+
+
+def test_titles_in_many_blocks(spark):
+    # Made-up titles; small blocks and parts must find what one block finds.
+    postings = search.title_postings(_products(spark, [f"the {'owl ' * (i % 4)}{i}" for i in range(200)])).checkpoint()
+    words = [(n, [(0.0, 0.0, "the"), (0.0, 0.0, "owl"), (0.0, 0.0, str(n))]) for n in range(20)]
+    searches = spark.createDataFrame(words, "search bigint, words array<struct<most:double,kth:double,term:string>>")
+    best = lambda **sizes: {(r.value, r.position): r.title for r in search._top_per_value(search.best_titles_by_block(
+        searches, postings, 5, **sizes).withColumnRenamed("search", "value"), "title", 5).collect()}
+    assert len(best()) == 100 and best(block_postings=100, part_searches=7) == best()
+
+
 def test_search_and_blank(spark):
     prods = _products(spark, [f"test_title {i}" for i in range(10)])
     got = search.search_items(_queries(spark, ["test_title", "brazil", " "]), prods).collect()
